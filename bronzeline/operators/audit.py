@@ -55,6 +55,11 @@ def build_run_log(events: DataFrame) -> DataFrame:
         ["Parent_Log_ID", "Source_System_Code"],
         ["Run_Status", "Run_Message", "Error_Message"],
     )
+    return run_log_columns(j)
+
+
+def run_log_columns(j: DataFrame) -> DataFrame:
+    """Run-log columns from per-run ``o`` (open) and ``u`` (applicable last update) structs."""
     parent = F.coalesce(F.expr("try_cast(trim(o.Parent_Log_ID) as bigint)"), F.lit(0))
     err = F.col("u.Error_Message")
     message = F.when(

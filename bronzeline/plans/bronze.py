@@ -162,6 +162,54 @@ def load_or_quarantine(
         return {"outcome": "quarantined", "rows": rows}
 
 
+def load_file_drop(
+    spark: SparkSession, drop_root: str, prefix: str, root: str, system: str, table: str, label: str,
+    as_of: _dt.datetime,
+) -> dict:
+    """Load a file-drop object: every ``<prefix>*.txt`` below ``drop_root``, merged, into Bronze.
+
+    Fails with ``NoInputFiles`` when no file matches. The merged rows are
+    landed as Parquet, then loaded as text with lineage; row numbers follow
+    (file path, position in file).
+    """
+    from bronzeline.sources.files import read_file_drop
+
+    if not has_data_files(spark, drop_root):
+        raise NoInputFiles(f"no files below {drop_root}")
+    merged = read_file_drop(spark, drop_root, prefix)
+    landed = f"{root.rstrip('/')}/Files/Landing/{system}/{table}"
+    merged.write.mode("errorifexists").parquet(landed)
+    staged = spark.read.parquet(landed)
+    if staged.limit(1).count() == 0:
+        raise NoInputFiles(f"no {prefix}*.txt rows below {drop_root}")
+    numbered = number_rows(staged, ["__file_path", "__file_pos"], "__bl_rn")
+    rows = bronze_rows(
+        numbered, label, as_of, [], drop_columns=("__file_path", "__file_pos"), row_number_col="__bl_rn"
+    )
+    path = table_path(root, f"{system}_{table}".lower())
+    metrics = append_checked(spark, rows, path)
+    append_marker(spark, root, f"{system}_{table}".lower(), as_of, "FileShare")
+    return {"bronze_path": path, "landing_path": landed, **metrics}
+
+
+def promoted_batch_report(
+    spark: SparkSession, batch: DataFrame, zones: Zones, file_col: str = "landing_file"
+) -> DataFrame:
+    """Promote ``batch`` and report rows per landed file with the two zone paths (relative).
+
+    An empty batch copies nothing and reports no rows.
+    """
+    promoted = promote_batch(spark, batch, zones)
+    if promoted is None:
+        return batch.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows")).select(
+            file_col, "rows", F.lit(zones.staging).alias("staging_path"), F.lit(zones.archive).alias("archive_path")
+        )
+    archived = spark.read.parquet(promoted[1])
+    return archived.groupBy(file_col).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+        file_col, "rows", F.lit(zones.staging).alias("staging_path"), F.lit(zones.archive).alias("archive_path")
+    )
+
+
 # --- jobs over a folder of source tables --------------------------------------------
 
 DEFAULT_AS_OF = _dt.datetime(2024, 12, 31, 13, 5, tzinfo=_dt.timezone.utc)
@@ -185,3 +233,15 @@ def ingest_opportunity_batch(
     batch = read_table(spark, data_dir, "landing_opportunity")
     result = ingest_bronze(spark, batch, root, "CRM", "opportunity", label, as_of)
     return spark.read.parquet(result["bronze_path"])
+
+
+def promote_opportunity_batch(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: _dt.datetime = DEFAULT_AS_OF,
+    zone: str = BUSINESS_ZONE,
+) -> DataFrame:
+    """Copy the landed opportunity batch to dated Staging and Archive folders; rows per file."""
+    from bronzeline.workspace import read_table, scratch_path
+
+    root = root or scratch_path(spark, "lakehouse")
+    zones = Zones(root, "CRM", "opportunity", as_of, zone)
+    return promoted_batch_report(spark, read_table(spark, data_dir, "landing_opportunity"), zones)
