@@ -21,7 +21,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_wall_clock(ts: Column) -> Column:
@@ -31,7 +33,7 @@ def utc_wall_clock(ts: Column) -> Column:
     not depend on the session time zone (a cast would go through it, and lose
     the fall-back hour of a zone with daylight saving).
     """
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch_ntz())
 
 
 def local_wall_clock(ts: Column, zone: str) -> Column:
