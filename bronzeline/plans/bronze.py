@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bronzeline.functions.parsing import format_iso_z
@@ -34,24 +35,70 @@ class NoInputFiles(RuntimeError):
 
 
 def promote_batch(
-    spark: SparkSession, batch: DataFrame, zones: Zones
+    spark: SparkSession, batch: DataFrame, zones: Zones, order_by: list[str] | None = None,
+    num_partitions: int | None = None,
 ) -> tuple[str, str] | None:
     """Copy ``batch`` to the dated Archive folder, then to the dated Staging folder.
 
-    The Archive copy is written first so nothing can be lost; Landing is never
-    removed. Files may be merged: AQE sizes the output by the ``rebalance``
-    hint. Returns the two absolute paths, or ``None`` when the batch has no
+    Both copies hold exactly the batch's rows; Landing is never removed.
+    With ``order_by`` the batch is range-partitioned and sorted once on those
+    columns (ties broken by arrival position), kept on the executors, and both
+    copies are written from it: every file then holds one contiguous key range
+    in order, which ``number_staged_rows`` uses to number rows without another
+    pass. Returns the two absolute paths, or ``None`` when the batch has no
     rows (then nothing is written).
     """
     if batch.limit(1).count() == 0:
         return None
     archive, staging = zones.files(zones.archive), zones.files(zones.staging)
-    batch.hint("rebalance").write.mode("errorifexists").parquet(archive)
-    # Staging is copied from the Archive copy, so both hold the same rows.
-    spark.read.parquet(archive).write.mode("errorifexists").parquet(staging)
+    if not order_by:
+        batch.write.mode("errorifexists").parquet(archive)
+        spark.read.parquet(archive).write.mode("errorifexists").parquet(staging)
+        return staging, archive
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = [F.col(f"`{c}`") for c in order_by] + [F.col("__bl_tie")]
+    ranged = (
+        batch.withColumn("__bl_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .drop("__bl_tie")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        ranged.write.mode("errorifexists").parquet(archive)
+        ranged.write.mode("errorifexists").parquet(staging)
+    finally:
+        ranged.unpersist()
     return staging, archive
 
 
+def number_staged_rows(spark: SparkSession, staging: str, order_by: list[str], name: str) -> DataFrame:
+    """Staged rows with ``name`` = 1..N in ``order_by`` order, from a range-sorted Staging copy.
+
+    Each Staging file holds one contiguous, sorted key range, so a row's
+    number is the rows of all earlier files plus its Parquet row index in its
+    own file. Files are ordered by their (first key, last key); the per-file
+    counts and offsets are one small aggregate (one row per file), broadcast
+    back to the rows.
+    """
+    staged = read_parquet_merged(spark, staging).select(
+        "*", F.col("_metadata.file_path").alias("__bl_file"), F.col("_metadata.row_index").alias("__bl_idx")
+    )
+    key = F.struct(*[F.col(f"`{c}`") for c in order_by])
+    per_file = staged.groupBy("__bl_file").agg(
+        F.count(F.lit(1)).alias("__bl_n"), F.min(key).alias("__bl_lo"), F.max(key).alias("__bl_hi")
+    )
+    before = Window.orderBy("__bl_lo", "__bl_hi", "__bl_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select(
+        "__bl_file", F.coalesce(F.sum("__bl_n").over(before), F.lit(0)).alias("__bl_off")
+    )
+    return (
+        staged.join(F.broadcast(offsets), "__bl_file")
+        .withColumn(name, (F.col("__bl_off") + F.col("__bl_idx") + 1).cast("bigint"))
+        .drop("__bl_file", "__bl_idx", "__bl_off")
+    )
+
+
 def append_marker(
     spark: SparkSession, root: str, table_name: str, as_of: _dt.datetime, source_type: str
 ) -> None:
@@ -119,12 +166,13 @@ def ingest_bronze(
     version folder). Returns the Bronze path and the write metrics.
     """
     zones = Zones(root, system, table, as_of, zone)
-    promoted = promote_batch(spark, batch, zones)
+    sanitize_headers(batch)
+    promoted = promote_batch(spark, batch, zones, list(order_by))
     if promoted is None:
         raise NoInputFiles(f"no landed rows for {system}/{table}")
     staging, archive = promoted
-    staged = read_parquet_merged(spark, staging)
-    rows = bronze_rows(staged, label, as_of, list(order_by), drop_columns)
+    numbered = number_staged_rows(spark, staging, list(order_by), "__bl_rn")
+    rows = bronze_rows(numbered, label, as_of, [], drop_columns, row_number_col="__bl_rn")
     name = bronze_name or f"{system}_{table}".lower()
     path = table_path(root, name)
     if mode == "overwrite":
