@@ -293,3 +293,44 @@ def promote_opportunity_batch(
     root = root or scratch_path(spark, "lakehouse")
     zones = Zones(root, "CRM", "opportunity", as_of, zone)
     return promoted_batch_report(spark, read_table(spark, data_dir, "landing_opportunity"), zones)
+
+
+def landed_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed opportunity row numbered 1..N in (landing_file, landing_row) order."""
+    from bronzeline.workspace import read_table
+
+    landing = read_table(spark, data_dir, "landing_opportunity").select("landing_file", "landing_row")
+    return number_rows(landing, ["landing_file", "landing_row"], "row_number")
+
+
+SOURCE_COLUMNS = (
+    "Id", "AccountId", "Name", "StageName", "Amount", "Expected_Revenue", "Probability_Pct", "CloseDate",
+    "CurrencyIsoCode", "Market_Segment", "IsConfidential", "Owner_EmployeeNumber", "Gross_Fee_AUD",
+    "Description", "SystemModstamp", "IsDeleted",
+)
+
+
+def landed_row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SHA-256 fingerprint of each landed row's 16 source values, for change detection."""
+    from bronzeline.operators.lineage import row_hash
+    from bronzeline.workspace import read_table
+
+    landing = read_table(spark, data_dir, "landing_opportunity")
+    return landing.select("landing_file", "landing_row", row_hash(landing, list(SOURCE_COLUMNS)).alias("row_hash"))
+
+
+INCREMENTAL_BOUND = _dt.datetime(2024, 10, 1, tzinfo=_dt.timezone.utc)
+
+
+def landed_since_last_run(
+    spark: SparkSession, data_dir: str, last_run: _dt.datetime | None = INCREMENTAL_BOUND,
+    mode: str = "append", keys: str = "Id",
+) -> DataFrame:
+    """Landed rows newer than the last successful run (filter pushed into the scan)."""
+    from bronzeline.operators.incremental import filter_since
+    from bronzeline.workspace import read_table
+
+    landing = read_table(spark, data_dir, "landing_opportunity")
+    return filter_since(landing, "landed_at", last_run, mode, keys).select(
+        "landing_file", "landing_row", "Id", "landed_at"
+    )
