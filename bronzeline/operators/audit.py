@@ -137,16 +137,24 @@ def _literal_dict_to_json_udf():
     return F.pandas_udf(convert, T.StringType())
 
 
-def parameters_as_json(text: Column) -> Column:
-    """Parameter text as a JSON object: JSON is kept, a Python dict literal is converted.
+def _is_json_object(text: Column) -> Column:
+    return text.startswith("{\"") & F.from_json(text, _PARAM_SCHEMA).isNotNull()
 
-    JSON is recognised on the JVM; only rows that are not JSON go through a
-    vectorised Python helper.
+
+def with_parameters_json(rows: DataFrame, column: str, out: str) -> DataFrame:
+    """``rows`` plus ``out``: the parameter text as a JSON object.
+
+    JSON text is kept as it is, on the JVM. Only rows whose text is not JSON
+    (Python dict literals) are sent through a vectorised Python helper:
+    the rows are split before the helper runs, since Spark evaluates a Python
+    function for every row that reaches it.
     """
-    is_json = text.startswith("{\"") & F.from_json(text, _PARAM_SCHEMA).isNotNull()
-    return F.when(text.isNull(), F.lit(None)).when(is_json, text).otherwise(
-        _literal_dict_to_json_udf()(text)
+    text = F.col(column)
+    as_json = rows.where(text.isNotNull() & _is_json_object(text)).withColumn(out, text)
+    literal = rows.where(text.isNull() | ~_is_json_object(text)).withColumn(
+        out, F.when(text.isNotNull(), _literal_dict_to_json_udf()(text))
     )
+    return as_json.unionByName(literal)
 
 
 def record_run_params(events: DataFrame) -> DataFrame:
@@ -155,9 +163,12 @@ def record_run_params(events: DataFrame) -> DataFrame:
     The stored ``ExecutionParameters`` is a canonical JSON object of the four
     parameters; ``varMasterLogId`` is read back as a number.
     """
-    params = events.where(F.col("event_kind") == "param_insert").select(
+    inserts = events.where(F.col("event_kind") == "param_insert").select(
+        "Log_ID", "Notebook_Name", "Target_Object_Name", "ExecutionParameters"
+    )
+    params = with_parameters_json(inserts, "ExecutionParameters", "__json").select(
         "Log_ID", "Notebook_Name", F.col("Target_Object_Name").alias("Notebook_Table"),
-        F.from_json(parameters_as_json(F.col("ExecutionParameters")), _PARAM_SCHEMA).alias("p"),
+        F.from_json("__json", _PARAM_SCHEMA).alias("p"),
     )
     stored = F.to_json(
         F.struct(
