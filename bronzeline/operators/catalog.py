@@ -171,6 +171,65 @@ def update_last_run(objects: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+# Catalog fields that state updates may set, and the text each update writes.
+STATE_FIELDS = ("IsEnabled", "cancelPipeline", "DeltaHighWaterMark", "LastRunTimeStamp")
+
+
+def apply_state_updates(objects: DataFrame, updates: DataFrame, as_of, stamp_last_run: bool = True) -> DataFrame:
+    """Apply bulk state updates to the catalog in one pass.
+
+    ``updates`` has (SourceSystemCode, SourceSchemaName, TargetTableName,
+    field, value, seq): the object's identity (a NULL or empty schema, or a
+    NULL system, matches every one), the catalog field to set (one of
+    ``STATE_FIELDS``) and its new text. Per object and field the update with
+    the highest ``seq`` wins. With ``stamp_last_run`` every updated object
+    also gets ``LastRunTimeStamp`` = ``as_of`` unless an update sets it. Other rows and
+    columns are unchanged; repeated catalog rows stay repeated.
+    """
+    ts = as_of if isinstance(as_of, Column) else instant(as_of)
+    upd = updates.where(F.col("field").isin(*STATE_FIELDS)).select(
+        F.when(F.col("SourceSystemCode") != "", F.col("SourceSystemCode")).alias("__sys"),
+        F.when(F.trim(F.col("SourceSchemaName")) != "", F.col("SourceSchemaName")).alias("__sch"),
+        F.col("TargetTableName").alias("__tbl"), "field", "value", "seq",
+    )
+    pivoted = upd.groupBy("__sys", "__sch", "__tbl").pivot("field", list(STATE_FIELDS)).agg(
+        F.max_by(F.struct(F.col("value").alias("v"), F.col("seq").alias("s")), F.col("seq"))
+    )
+    latest = pivoted.select("__sys", "__sch", "__tbl", *[F.col(f).alias(f"__u_{f}") for f in STATE_FIELDS])
+    match = (
+        (objects["TargetTableName"] == F.col("__tbl"))
+        & (F.col("__sys").isNull() | (objects["SourceSystemCode"] == F.col("__sys")))
+        & (F.col("__sch").isNull() | (objects["SourceSchemaName"] == F.col("__sch")))
+    )
+    keyed = objects.withColumn("__row", F.monotonically_increasing_id())
+    joined = keyed.join(latest, match, "left")
+    # Several update groups may match one row (an all-schema update and a schema
+    # one): the highest seq per field wins.
+    merged = joined.groupBy("__row").agg(
+        *[F.first(keyed[c], ignorenulls=False).alias(c) for c in objects.columns],
+        *[F.max_by(F.col(f"__u_{f}.v"), F.col(f"__u_{f}.s")).alias(f"__new_{f}") for f in STATE_FIELDS],
+        F.max(F.col("__tbl").isNotNull()).alias("__hit"),
+    )
+    out = []
+    for c in objects.columns:
+        if c == "LastRunTimeStamp":
+            out.append(F.coalesce(F.col("__new_LastRunTimeStamp"),
+                                  F.when(F.col("__hit") & F.lit(stamp_last_run), format_iso_z(ts)),
+                                  F.col(c)).alias(c))
+        elif c in STATE_FIELDS:
+            out.append(F.coalesce(F.col(f"__new_{c}"), F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return merged.select(*out)
+
+
+def reset_errors(objects: DataFrame) -> DataFrame:
+    """Objects left in error ('E') back to enabled ('Y'), for the next run's second pass."""
+    return objects.withColumn(
+        "IsEnabled", F.when(F.col("IsEnabled") == "E", F.lit("Y")).otherwise(F.col("IsEnabled"))
+    ).select(*objects.columns)
+
+
 def lookup_file_config(files: DataFrame, objects: DataFrame) -> DataFrame:
     """For each ``file_name``: target table, load mode, keys and process type from the catalog.
 

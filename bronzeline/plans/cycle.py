@@ -219,18 +219,17 @@ def run_master_ingestion(
     new_events = cycle_events(planned, master, master_status, first_event, as_of)
     log_path = table_path(root, "run_event")
     new_events.write.mode("append").parquet(log_path)
-    state = planned.select(
-        *KEY, F.when((F.col("extract_status") == "Completed") & (F.col("load_status") == "Completed"), "Y")
-        .otherwise("E").alias("__state"),
+    ok = (F.col("extract_status") == "Completed") & (F.col("load_status") == "Completed")
+    enabled = planned.select(
+        *KEY, F.lit("IsEnabled").alias("field"), F.when(ok, "Y").otherwise("E").alias("value"), F.lit(1).alias("seq")
     )
-    objects = read_table(spark, data_dir, "source_object")
-    updated = objects.join(state, [objects[k].eqNullSafe(state[k]) for k in KEY], "left").select(
-        *[
-            F.coalesce(F.col("__state"), objects["IsEnabled"]).alias(c) if c == "IsEnabled"
-            else F.when(F.col("__state") == "Y", format_iso_z(instant(as_of))).otherwise(objects[c]).alias(c)
-            if c == "LastRunTimeStamp" else objects[c]
-            for c in objects.columns
-        ]
+    stamped = planned.where(ok).select(
+        *KEY, F.lit("LastRunTimeStamp").alias("field"), format_iso_z(instant(as_of)).alias("value"),
+        F.lit(1).alias("seq"),
+    )
+    # The last run moves only for objects that loaded; failed ones keep their bookmark.
+    updated = catalog.apply_state_updates(
+        read_table(spark, data_dir, "source_object"), enabled.unionByName(stamped), as_of, stamp_last_run=False
     )
     updated.write.parquet(table_path(root, "source_object"))
     return audit.build_run_log(spark.read.parquet(log_path))

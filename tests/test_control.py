@@ -163,3 +163,25 @@ def test_request_chain_with_a_failed_page_is_dropped(spark):
     )
     got = {r["page_id"]: (r["chain_id"], r["chain_ok"]) for r in nested.chain_status(pages).collect()}
     assert got == {1: (1, False), 2: (1, False), 3: (3, True), 4: (3, True)}
+
+
+def test_state_updates_latest_wins_and_blank_schema_matches_all(spark):
+    objects = spark.createDataFrame(
+        [("ERP", "dbo", "t", "Y", "N", "", ""), ("ERP", "hr", "t", "Y", "N", "", ""), ("ERP", "dbo", "u", "E", "N", "", "")],
+        "SourceSystemCode STRING, SourceSchemaName STRING, TargetTableName STRING, IsEnabled STRING, "
+        "cancelPipeline STRING, DeltaHighWaterMark STRING, LastRunTimeStamp STRING",
+    )
+    updates = spark.createDataFrame(
+        [("ERP", "", "t", "IsEnabled", "E", 1), ("ERP", "dbo", "t", "IsEnabled", "Y", 2),
+         ("ERP", None, "t", "DeltaHighWaterMark", "42", 3)],
+        "SourceSystemCode STRING, SourceSchemaName STRING, TargetTableName STRING, field STRING, value STRING, seq INT",
+    )
+    as_of = dt.datetime(2024, 12, 31, tzinfo=dt.timezone.utc)
+    got = sorted(tuple(r) for r in catalog.apply_state_updates(objects, updates, as_of).collect())
+    assert got == [
+        ("ERP", "dbo", "t", "Y", "N", "42", "2024-12-31T00:00:00Z"),
+        ("ERP", "dbo", "u", "E", "N", "", ""),
+        ("ERP", "hr", "t", "E", "N", "42", "2024-12-31T00:00:00Z"),
+    ]
+    reset = [r["IsEnabled"] for r in catalog.reset_errors(objects).orderBy("TargetTableName", "SourceSchemaName").collect()]
+    assert reset == ["Y", "Y", "Y"]
