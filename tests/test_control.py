@@ -185,3 +185,12 @@ def test_state_updates_latest_wins_and_blank_schema_matches_all(spark):
     ]
     reset = [r["IsEnabled"] for r in catalog.reset_errors(objects).orderBy("TargetTableName", "SourceSchemaName").collect()]
     assert reset == ["Y", "Y", "Y"]
+
+
+def test_request_chains_cross_bucket_boundaries(spark):
+    rows = [page(i, {"records": []}, page_no=(0 if i in (1, 5, 9) else 1), status=(500 if i == 7 else 200))
+            for i in range(1, 12)]
+    pages = spark.createDataFrame(rows, PAGE_SCHEMA)
+    got = {r["page_id"]: (r["chain_id"], r["chain_ok"]) for r in nested.chain_status(pages, bucket_pages=3).collect()}
+    expect = {i: ((1, True) if i < 5 else (5, False) if i < 9 else (9, True)) for i in range(1, 12)}
+    assert got == expect
