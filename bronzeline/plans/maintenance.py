@@ -45,7 +45,7 @@ def column_inventory(spark: SparkSession, database: str, save_as: str | None = N
     for t in spark.catalog.listTables(database):
         if t.isTemporary or (t.tableType or "").upper() in VIEW_TYPES:
             continue
-        for c in spark.catalog.listColumns(t.name, database):
+        for c in spark.catalog.listColumns(f"{database}.{t.name}"):
             rows.append((database, t.name, c.name, c.dataType, c.description))
     inventory = spark.createDataFrame(
         rows, "database STRING, table_name STRING, col_name STRING, data_type STRING, comment STRING"
@@ -65,7 +65,7 @@ def table_location(spark: SparkSession, qualified_name: str) -> str:
 
 
 def partition_columns(spark: SparkSession, table: str, database: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(table, database) if c.isPartition]
+    return [c.name for c in spark.catalog.listColumns(f"{database}.{table}") if c.isPartition]
 
 
 def compact_location(
