@@ -282,6 +282,39 @@ def count_unfinished(run_log: DataFrame) -> DataFrame:
     )
 
 
+def object_run_history(run_log: DataFrame, params: DataFrame) -> DataFrame:
+    """Per catalog object: its runs, latest status, last success and failures since then.
+
+    Object runs are the children of master runs; the object is named by the
+    parameters recorded for the run (system and table). Runs are ordered by
+    start time, then id. Two grouped aggregations and one join on the object
+    key, so a busy object costs one row per map task.
+    """
+    m = masters(run_log).select(F.col("Log_ID").alias("__m")).distinct()
+    runs = run_log.join(m, F.col("Parent_Log_ID") == F.col("__m")).join(
+        params.select("Log_ID", F.col("varSourceSystem").alias("SourceSystemCode"),
+                      F.col("varTable").alias("TargetTableName")),
+        "Log_ID",
+    )
+    key = ["SourceSystemCode", "TargetTableName"]
+    order = F.struct("Run_Start_DateTime", "Log_ID")
+    done = F.col("Run_Status") == "Completed"
+    summary = runs.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.max_by("Run_Status", order).alias("last_status"),
+        F.max("Run_Start_DateTime").alias("last_run_start"),
+        F.max(F.when(done, order)).alias("__last_ok"),
+    )
+    after = runs.join(summary.select(*key, "__last_ok"), key).groupBy(*key).agg(
+        F.count_if(~done & (F.col("__last_ok").isNull() | (order > F.col("__last_ok")))).alias("failures_since_success")
+    )
+    return summary.join(after, key).select(
+        *key, F.col("runs").cast("bigint"), "last_status", "last_run_start",
+        F.col("__last_ok.Run_Start_DateTime").alias("last_success_start"),
+        F.col("failures_since_success").cast("bigint"),
+    )
+
+
 class UnfinishedRuns(RuntimeError):
     """A master run has children that did not complete."""
 

@@ -220,6 +220,12 @@ def master_run_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.run_tree(audit.build_run_log(events), audit.record_run_params(events))
 
 
+def run_history_by_object(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog object: runs, latest status, last successful start and failures since."""
+    events = _events(spark, data_dir)
+    return audit.object_run_history(audit.build_run_log(events), audit.record_run_params(events))
+
+
 def unfinished_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per master run: the number of child runs that did not complete."""
     return audit.count_unfinished(audit.build_run_log(_events(spark, data_dir)))

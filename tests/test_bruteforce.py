@@ -105,3 +105,35 @@ def test_full_extract_bronze_rows_match_python(spark, sf001):
         assert [b[c] for c in list(rows[0]) + ["meta_ExtractedDate"]] == values
         assert b["_meta_Hash_All_Columns"] == digest
         assert b["_meta_Source_Filename"] == "ERP/dbo/account"
+
+
+def test_object_run_history_matches_python(spark, sf001):
+    log = duck(sf001).execute(reference_sql("run_log")).fetchall()
+    cols = ["Log_ID", "Parent_Log_ID", "Source_System_Code", "Notebook_Name", "Run_Start_DateTime",
+            "Run_End_DateTime", "Run_Status", "Run_Message", "Created_DateTime", "Modified_DateTime"]
+    runs = [dict(zip(cols, r)) for r in log]
+    masters = {r["Log_ID"] for r in runs if r["Parent_Log_ID"] == 0 and r["Notebook_Name"] == "master_ingestion"}
+    events = pq.read_table(f"{sf001}/run_event.parquet").to_pylist()
+    params = {}
+    for e in events:
+        if e["event_kind"] == "param_insert":
+            params.setdefault(e["Log_ID"], []).append(params_of(e["ExecutionParameters"]))
+    by_object = {}
+    for r in runs:
+        if r["Parent_Log_ID"] in masters:
+            for p in params.get(r["Log_ID"], []):
+                by_object.setdefault((p["varSourceSystem"], p["varTable"]), []).append(r)
+    expected = {}
+    for key, rs in by_object.items():
+        rs.sort(key=lambda r: (r["Run_Start_DateTime"], r["Log_ID"]))
+        ok = [r for r in rs if r["Run_Status"] == "Completed"]
+        last_ok = (ok[-1]["Run_Start_DateTime"], ok[-1]["Log_ID"]) if ok else None
+        failures = sum(1 for r in rs if r["Run_Status"] != "Completed"
+                       and (last_ok is None or (r["Run_Start_DateTime"], r["Log_ID"]) > last_ok))
+        expected[key] = (len(rs), rs[-1]["Run_Status"], last_ok[0].replace(tzinfo=None) if last_ok else None, failures)
+    got = {
+        (r["SourceSystemCode"], r["TargetTableName"]):
+            (r["runs"], r["last_status"], r["last_success_start"], r["failures_since_success"])
+        for r in control.run_history_by_object(spark, sf001).collect()
+    }
+    assert got == expected
