@@ -157,12 +157,28 @@ def log_id_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocate_ids(objects, next_master_id(_events(spark, data_dir)))
 
 
+def open_master_run(spark: SparkSession, root: str, master: int, as_of: _dt.datetime, event_id: int) -> None:
+    """Append the master run's opening event to the lakehouse run-event log."""
+    from bronzeline.plans.zones import table_path
+    from bronzeline.workspace import instant
+
+    spark.range(1).select(
+        F.lit(event_id).cast("bigint").alias("event_id"), instant(as_of).alias("event_time"),
+        F.lit("log_init").alias("event_kind"), F.lit(master).cast("bigint").alias("Log_ID"),
+        F.lit("").alias("Parent_Log_ID"), F.lit("ALL").alias("Source_System_Code"),
+        F.lit(audit.MASTER_NOTEBOOK).alias("Notebook_Name"), F.lit("InProgress").alias("Run_Status"),
+        F.lit("Initialised").alias("Run_Message"),
+    ).write.mode("append").parquet(table_path(root, "run_event"))
+
+
 def load_plan(
-    spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF, check_health: bool = False
+    spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF, check_health: bool = False,
+    root: str | None = None,
 ) -> DataFrame:
     """One run's load plan: enabled, due objects with system, target names, mode and log ids.
 
     With ``check_health`` the catalog gates run first and raise before planning.
+    With ``root`` the master run is opened in that lakehouse's run-event log.
     """
     objects = _objects(spark, data_dir)
     if check_health:
@@ -178,7 +194,19 @@ def load_plan(
     planned = named.select(
         *catalog.OBJECT_KEY, "SourceType", "target_table", "file_name", "DeltaHandle"
     )
-    return allocate_ids(planned, next_master_id(_events(spark, data_dir)))
+    events = _events(spark, data_dir)
+    master = next_master_id(events)
+    if root is not None:
+        last_event = events.agg(F.coalesce(F.max("event_id"), F.lit(0))).first()[0]
+        open_master_run(spark, root, master, as_of, int(last_event) + 1)
+    return allocate_ids(planned, master)
+
+
+def run_load_plan(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The load plan of a new run whose master run is opened in a new lakehouse's run log."""
+    from bronzeline.workspace import scratch_path
+
+    return load_plan(spark, data_dir, as_of, root=scratch_path(spark, "lakehouse"))
 
 
 # --- audit logs -----------------------------------------------------------------------
