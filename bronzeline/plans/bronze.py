@@ -221,9 +221,10 @@ def load_file_drop(
     (file path, position in file).
     """
     from bronzeline.sources.files import read_file_drop
+    from bronzeline.workspace import file_stats
 
-    if not has_data_files(spark, drop_root):
-        raise NoInputFiles(f"no files below {drop_root}")
+    if not has_data_files(spark, drop_root) or file_stats(spark, drop_root, f"{prefix}*.txt").limit(1).count() == 0:
+        raise NoInputFiles(f"no {prefix}*.txt files below {drop_root}")
     merged = read_file_drop(spark, drop_root, prefix)
     landed = f"{root.rstrip('/')}/Files/Landing/{system}/{table}"
     merged.write.mode("errorifexists").parquet(landed)

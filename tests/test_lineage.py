@@ -131,3 +131,11 @@ def test_number_rows_plan_has_no_single_partition_exchange_over_rows(spark):
     df = spark.range(1000).select((F.col("id") % 7).alias("k"), F.col("id"))
     plan = number_rows(df, ["k", "id"], "rn")._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_file_drop_fails_when_no_file_matches(spark, scratch):
+    from bronzeline.plans.bronze import load_file_drop
+
+    spark.createDataFrame([("1",)], "id STRING").write.option("header", "true").csv(f"{scratch}/drops/other")
+    with pytest.raises(NoInputFiles):
+        load_file_drop(spark, f"{scratch}/drops", "opportunity", f"{scratch}/lh", "DOCS", "opportunity", "lbl", AS_OF)
