@@ -50,9 +50,3 @@ def format_iso_z(ts: Column) -> Column:
     from bronzeline.functions.text import utc_wall_clock
 
     return F.date_format(utc_wall_clock(ts), ISO_Z)
-
-
-def to_long_or_null(text: Column) -> Column:
-    """Digits (surrounding white space allowed) as BIGINT; anything else NULL."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"^-?[0-9]{1,18}$"), trimmed).cast("bigint")

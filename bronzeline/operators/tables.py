@@ -217,15 +217,6 @@ def upsert_actions(
     return merged_rows.unionByName(null_t).unionByName(null_s)
 
 
-def widen_with_nulls(df: DataFrame, like: DataFrame) -> DataFrame:
-    """Add ``like``'s columns that ``df`` lacks, as typed NULLs, after ``df``'s own."""
-    have = set(df.columns)
-    extra = [f for f in like.schema.fields if f.name not in have]
-    return df.select(
-        [quoted(c) for c in df.columns] + [F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
-    )
-
-
 def write_metrics(actions: DataFrame) -> DataFrame:
     """One row of merge counts from an action column: inserted, updated, deleted, affected.
 

@@ -11,13 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from bronzeline.functions.text import local_wall_clock
-
 BUSINESS_ZONE = "Australia/Sydney"
-MINUTE_FOLDER_FORMAT = "yyyy/MM/dd/HH/mm"
 
 
 def minute_folder(as_of: _dt.datetime, zone: str = BUSINESS_ZONE) -> str:
@@ -25,11 +19,6 @@ def minute_folder(as_of: _dt.datetime, zone: str = BUSINESS_ZONE) -> str:
     return as_of.astimezone(ZoneInfo(zone)).strftime("%Y/%m/%d/%H/%M")
 
 
-def minute_folder_col(ts: Column, zone: str = BUSINESS_ZONE) -> Column:
-    """Column form of ``minute_folder`` for an instant column."""
-    return F.date_format(local_wall_clock(ts, zone), MINUTE_FOLDER_FORMAT)
-
-
 class Zones:
     """Relative and absolute zone paths of one object for one load."""
 

@@ -54,14 +54,6 @@ def instant(value) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def utc(text: str) -> _dt.datetime:
-    """An aware UTC datetime from ISO text such as ``2024-07-01T00:00:00``."""
-    value = _dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=_dt.timezone.utc)
-    return value.astimezone(_dt.timezone.utc)
-
-
 # --- Hadoop file-system helpers (work on any Hadoop-compatible path) -------------
 
 
@@ -96,13 +88,6 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run (never an input)."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def file_stats(spark: SparkSession, path: str, glob: str = "*.parquet") -> DataFrame:
     """One row per data file below ``path``: ``path`` and ``length`` in bytes.
 

@@ -194,3 +194,25 @@ def test_request_chains_cross_bucket_boundaries(spark):
     got = {r["page_id"]: (r["chain_id"], r["chain_ok"]) for r in nested.chain_status(pages, bucket_pages=3).collect()}
     expect = {i: ((1, True) if i < 5 else (5, False) if i < 9 else (9, True)) for i in range(1, 12)}
     assert got == expect
+
+
+def test_gates_raise_on_unhealthy_catalog_and_unfinished_children(spark):
+    health = spark.createDataFrame([("ERP", 0, 0), ("CRM", 1, 0)], "SourceSystemCode STRING, objects_in_error BIGINT, cdc_without_key BIGINT")
+    with pytest.raises(catalog.CatalogUnhealthy):
+        catalog.assert_healthy(health)
+    catalog.assert_healthy(health.where("SourceSystemCode = 'ERP'"))
+    unfinished = spark.createDataFrame([(1, 0), (2, 3)], "master_log_id BIGINT, unfinished BIGINT")
+    audit.assert_finished(unfinished, 1)
+    with pytest.raises(audit.UnfinishedRuns):
+        audit.assert_finished(unfinished)
+
+
+def test_stored_parameters_read_back_for_a_rerun(spark):
+    # Parameter text made up for the test.
+    events = spark.createDataFrame(
+        [event(1, "param_insert", 5, params="{'varSourceSystem': 'ERP', 'varTable': 't', 'varQuery': 'None', 'varMasterLogId': 3}", target="t")],
+        EVENT_SCHEMA,
+    )
+    stored = audit.record_run_params(events).select("Log_ID", "Notebook_Name", "Notebook_Table", "ExecutionParameters")
+    back = audit.read_run_params(stored).first()
+    assert (back["varSourceSystem"], back["varTable"], back["varQuery"], back["varMasterLogId"]) == ("ERP", "t", "None", 3)
