@@ -216,3 +216,36 @@ def test_stored_parameters_read_back_for_a_rerun(spark):
     stored = audit.record_run_params(events).select("Log_ID", "Notebook_Name", "Notebook_Table", "ExecutionParameters")
     back = audit.read_run_params(stored).first()
     assert (back["varSourceSystem"], back["varTable"], back["varQuery"], back["varMasterLogId"]) == ("ERP", "t", "None", 3)
+
+
+def command(kind, log_id="", detail="", metric="", system="ERP", stage=""):
+    return {"parameters": {"Source_System_Code": system, "Data_Movement": "Source to Bronze",
+                           "Source_Object_Name": "obj", "Target_Object_Name": "bronze_obj", "Pipeline_Name": "pl",
+                           "Pipeline_Run_ID": "run-1", "Log_Operation": kind, "Log_ID": log_id,
+                           "Log_Detail_ID": detail, "Data_Movement_Stage": stage, "Output_Metric": metric}}
+
+
+def test_control_log_opens_updates_and_allocates_ids(spark):
+    # Log commands made up for the test.
+    metric = {"value": {"rowsInserted": 5, "status": "Succeeded", "run_message": "ok",
+                        "start": "2024-01-02T03:04:05Z", "duration": "12.7"}}
+    batches = [
+        (1, dt.datetime(2024, 1, 1), "run-1", json.dumps([
+            command("Initialise_Log"), command("Insert_Log_Details", "100", "1", metric, stage="Landing"),
+            command("Update_Log", "100", metric=metric)])),
+        (2, dt.datetime(2024, 1, 2), "run-2", json.dumps([command("Initialise_Log", system="CRM")])),
+        (3, dt.datetime(2024, 1, 3), "run-3", json.dumps([command("Log_Initialize_Metric", "200", "", metric),
+                                                          command("Unknown_Op", "200")])),
+    ]
+    commands = spark.createDataFrame(batches, "command_id BIGINT, received_at TIMESTAMP, pipeline_run_id STRING, payload STRING")
+    ops = audit.parse_log_operations(commands)
+    header = {(r["Source_System_Code"], r["Log_ID"]): r for r in audit.build_control_log(ops, commands).collect()}
+    assert set(header) == {("ERP", 100), ("CRM", 201), ("ERP", 200)}
+    assert header[("ERP", 100)]["Run_Status"] == "Succeeded"
+    assert header[("ERP", 100)]["Run_End_DateTime"] == dt.datetime(2024, 1, 2, 3, 4, 17)
+    assert header[("CRM", 201)]["Run_Status"] == "" and header[("CRM", 201)]["Run_End_DateTime"] is None
+    assert header[("ERP", 200)]["Run_Status"] == "Succeeded"
+    details = audit.build_control_details(ops).collect()
+    got = sorted((d["Log_ID"], d["Log_Detail_ID"] or 0, d["Rows_Inserted"], d["Run_Status"]) for d in details)
+    # Both the detail insert and the metric initialisation open a detail row.
+    assert got == [(100, 1, 5, "Succeeded"), (200, 0, 5, "Succeeded")]
