@@ -20,6 +20,7 @@ EVENT_SCHEMA = (
 
 
 def event(eid, kind, log_id, parent=None, status=None, message=None, error=None, params=None, target=None):
+    """A run-log event made up for the test."""
     return (eid, dt.datetime(2024, 1, 1, 0, 0, eid), kind, log_id, parent, "ERP", "nb", status, message,
             error, params, target)
 

@@ -7,6 +7,7 @@ import json
 from bronzeline.sources import files
 from bronzeline.sources.paged import read_paged_source
 
+# Values made up for the test: quotes, newlines, padding, backslashes, separators and Unicode.
 TRICKY = [
     ("a", None, "", 'say "hi"', "line1\nline2", "  padded  ", "ends\\", "x|y,z", "Ærø"),
     (None, "b", "c", "", None, "", "back\\slash", "'", "naïve"),

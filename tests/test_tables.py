@@ -120,6 +120,7 @@ def test_compaction_keeps_rows_and_refuses_same_location(spark, scratch):
 
 
 def test_load_or_quarantine_checks_names_first(spark, scratch):
+    # Staged batches made up for the test; the second brings a column the table lacks.
     bronze, good, bad = f"{scratch}/bronze", f"{scratch}/good", f"{scratch}/bad"
     spark.createDataFrame([], "a STRING, b STRING").write.parquet(bronze)
     spark.createDataFrame([("1",)], "b STRING").write.parquet(good)
