@@ -250,3 +250,9 @@ def test_control_log_opens_updates_and_allocates_ids(spark):
     got = sorted((d["Log_ID"], d["Log_Detail_ID"] or 0, d["Rows_Inserted"], d["Run_Status"]) for d in details)
     # Both the detail insert and the metric initialisation open a detail row.
     assert got == [(100, 1, 5, "Succeeded"), (200, 0, 5, "Succeeded")]
+
+
+def test_unpivot_with_real_ids_keeps_them(spark):
+    df = spark.createDataFrame([(1, "A", None)], "id BIGINT, label STRING, value STRING")
+    got = sorted(tuple(r) for r in nested.unpivot_to_long(df, ids=["id"]).collect())
+    assert got == [(1, "label", "A"), (1, "value", None)]

@@ -139,3 +139,21 @@ def test_file_drop_fails_when_no_file_matches(spark, scratch):
     spark.createDataFrame([("1",)], "id STRING").write.option("header", "true").csv(f"{scratch}/drops/other")
     with pytest.raises(NoInputFiles):
         load_file_drop(spark, f"{scratch}/drops", "opportunity", f"{scratch}/lh", "DOCS", "opportunity", "lbl", AS_OF)
+
+
+def test_overwrite_mode_writes_a_new_version_and_keeps_the_old(spark, sf0001, scratch):
+    batch = spark.read.parquet(f"{sf0001}/landing_opportunity.parquet")
+    first = ingest_bronze(spark, batch, scratch, "CRM", "opportunity", "lbl", AS_OF)
+    later = dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc)
+    second = ingest_bronze(spark, batch.limit(10), scratch, "CRM", "opportunity", "lbl", later, mode="overwrite")
+    assert second["bronze_path"] != first["bronze_path"]
+    assert spark.read.parquet(second["bronze_path"]).count() == 10
+    assert spark.read.parquet(first["bronze_path"]).count() == batch.count()
+
+
+def test_quarantine_and_staging_folders_differ():
+    from bronzeline.plans.zones import Zones
+
+    z = Zones("/lake", "CRM", "opportunity", AS_OF)
+    assert len({z.landing, z.staging, z.archive, z.quarantine}) == 4
+    assert z.quarantine == "Quarantine/CRM/opportunity/2025/01/01/00/05"

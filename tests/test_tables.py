@@ -129,3 +129,11 @@ def test_load_or_quarantine_checks_names_first(spark, scratch):
     assert load_or_quarantine(spark, bad, bronze, f"{scratch}/q2") == {"outcome": "quarantined", "rows": 1}
     assert rows_of(spark.read.parquet(bronze)) == [(None, "1")]
     assert spark.read.parquet(f"{scratch}/q2").count() == 1
+
+
+def test_upsert_preserves_listed_columns_and_keeps_target_only_ones(spark, scratch):
+    target = spark.createDataFrame([(1, "a", "2024-01-01", "t1")], "id BIGINT, name STRING, processed STRING, extra STRING")
+    source = spark.createDataFrame([(1, "b", "2024-02-02"), (2, "c", "2024-02-02")], "id BIGINT, name STRING, processed STRING")
+    got = sorted(tuple(r) for r in tables.upsert_actions(target, source, ["id"], preserve=("processed",))
+                 .drop(tables.ACTION).collect())
+    assert got == [(1, "b", "2024-01-01", "t1"), (2, "c", "2024-02-02", None)]
