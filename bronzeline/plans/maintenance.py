@@ -103,18 +103,20 @@ def compact_location(
 
 def maintain_tables(
     spark: SparkSession, databases: list[str] | None, new_root: str,
-    target_bytes: int = DEFAULT_TARGET_BYTES,
+    target_bytes: int = DEFAULT_TARGET_BYTES, parallelism: int = 4,
 ) -> DataFrame:
     """Compact every non-view table of ``databases`` and point the table at its compacted folder.
 
-    Returns one row per compacted table: table_name, rows_before, rows_after,
-    files_before, files_after. Views are left alone.
+    Tables are independent (each writes its own new folder), so up to
+    ``parallelism`` compactions run as concurrent Spark jobs. Returns one row
+    per compacted table: table_name, rows_before, rows_after, files_before,
+    files_after. Views are left alone.
     """
-    inventory = table_inventory(spark, databases).collect()
-    report = []
-    for row in inventory:
-        if row["table_type"].upper() in VIEW_TYPES:
-            continue
+    from concurrent.futures import ThreadPoolExecutor
+
+    inventory = [r for r in table_inventory(spark, databases).collect() if r["table_type"].upper() not in VIEW_TYPES]
+
+    def compact_one(row):
         name = f"{row['database']}.{row['table_name']}"
         src = table_location(spark, name)
         dst = f"{new_root.rstrip('/')}/{row['database']}/{row['table_name']}"
@@ -124,8 +126,11 @@ def maintain_tables(
         if parts:
             spark.sql(f"MSCK REPAIR TABLE {name}")
         spark.catalog.refreshTable(name)
-        report.append((row["table_name"], stats["rows_before"], stats["rows_after"],
-                       stats["files_before"], stats["files_after"]))
+        return (row["table_name"], stats["rows_before"], stats["rows_after"],
+                stats["files_before"], stats["files_after"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        report = list(pool.map(compact_one, inventory))
     return spark.createDataFrame(
         report,
         "table_name STRING, rows_before BIGINT, rows_after BIGINT, files_before BIGINT, files_after BIGINT",
