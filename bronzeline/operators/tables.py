@@ -280,13 +280,18 @@ DEFAULT_TARGET_BYTES = 1 << 30
 
 
 def compact_table(
-    spark: SparkSession, src: str, dst: str, target_bytes: int = DEFAULT_TARGET_BYTES
+    spark: SparkSession, src: str, dst: str, target_bytes: int = DEFAULT_TARGET_BYTES,
+    partition_by: list[str] | None = None,
 ) -> dict:
     """Rewrite the Parquet table at ``src`` into about bytes / ``target_bytes`` files at ``dst``.
 
     Rows are unchanged (the multiset of rows is kept); ``src`` is left alone and
     ``dst == src`` is refused. The file count comes from the input's bytes,
-    summed by a Spark job over the file listing.
+    summed by a Spark job over the file listing. Partitioned tables keep their
+    partition columns and folders; within each partition value the rows are
+    spread by a hash of the whole row, so a large partition value does not
+    end up in one task. A table with no stored files is left as it is
+    (``written`` is false).
     """
     if qualified(spark, src) == qualified(spark, dst):
         raise SameLocation("compaction must write to a new location")
@@ -294,18 +299,28 @@ def compact_table(
         F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")
     ).first()
     files_before, total_bytes = int(stats["files"]), int(stats["bytes"])
+    if files_before == 0:
+        return {"rows_before": 0, "rows_after": 0, "files_before": 0, "files_after": 0,
+                "bytes": 0, "target_files": 0, "written": False}
     n = max(1, math.ceil(total_bytes / target_bytes))
     df = spark.read.parquet(src)
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.repartition(n).write.mode("errorifexists").parquet(dst)
-    rows = int(obs.get["rows"])
+    if partition_by:
+        spread = F.pmod(F.xxhash64(*[quoted(c) for c in df.columns]), F.lit(n))
+        out = observed.repartition(n, *[F.col(c) for c in partition_by], spread)
+        out.write.partitionBy(*partition_by).mode("errorifexists").parquet(dst)
+    else:
+        observed.repartition(n).write.mode("errorifexists").parquet(dst)
+    rows_before = int(obs.get["rows"])
+    rows_after = spark.read.parquet(dst).count()
     files_after = file_stats(spark, dst).count()
     return {
-        "rows_before": rows,
-        "rows_after": rows,
+        "rows_before": rows_before,
+        "rows_after": rows_after,
         "files_before": files_before,
-        "files_after": files_after,
+        "files_after": int(files_after),
         "bytes": total_bytes,
         "target_files": n,
+        "written": True,
     }

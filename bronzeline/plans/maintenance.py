@@ -7,13 +7,10 @@ table at it; views are skipped.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bronzeline.operators.tables import DEFAULT_TARGET_BYTES, SameLocation
-from bronzeline.workspace import file_stats, qualified
+from bronzeline.operators.tables import DEFAULT_TARGET_BYTES, compact_table
 
 VIEW_TYPES = ("VIEW", "TEMPORARY")
 
@@ -72,33 +69,8 @@ def compact_location(
     spark: SparkSession, src: str, dst: str, partition_by: list[str] | None = None,
     target_bytes: int = DEFAULT_TARGET_BYTES,
 ) -> dict:
-    """Rewrite the Parquet folder ``src`` into about bytes / ``target_bytes`` files at ``dst``.
-
-    Partitioned tables keep their partition columns and folders; within each
-    partition value the rows are spread by a hash of the whole row over as
-    many files as the table's size calls for, so a large partition value
-    does not end up in one task. Refuses ``dst == src``.
-    """
-    if qualified(spark, src) == qualified(spark, dst):
-        raise SameLocation("compaction must write to a new location")
-    stats = file_stats(spark, src).agg(
-        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")
-    ).first()
-    n = max(1, math.ceil(int(stats["bytes"]) / target_bytes))
-    df = spark.read.parquet(src)
-    if partition_by:
-        spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(n))
-        out = df.repartition(n, *[F.col(c) for c in partition_by], spread)
-        out.write.partitionBy(*partition_by).mode("errorifexists").parquet(dst)
-    else:
-        df.repartition(n).write.mode("errorifexists").parquet(dst)
-    rows_before = df.count()
-    rows_after = spark.read.parquet(dst).count()
-    files_after = file_stats(spark, dst).count()
-    return {
-        "rows_before": rows_before, "rows_after": rows_after,
-        "files_before": int(stats["files"]), "files_after": int(files_after),
-    }
+    """Compact the Parquet folder ``src`` into ``dst`` (see ``compact_table``)."""
+    return compact_table(spark, src, dst, target_bytes, partition_by)
 
 
 def maintain_tables(
@@ -122,10 +94,11 @@ def maintain_tables(
         dst = f"{new_root.rstrip('/')}/{row['database']}/{row['table_name']}"
         parts = partition_columns(spark, row["table_name"], row["database"])
         stats = compact_location(spark, src, dst, parts, target_bytes)
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{dst}'")
-        if parts:
-            spark.sql(f"MSCK REPAIR TABLE {name}")
-        spark.catalog.refreshTable(name)
+        if stats["written"]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{dst}'")
+            if parts:
+                spark.sql(f"MSCK REPAIR TABLE {name}")
+            spark.catalog.refreshTable(name)
         return (row["table_name"], stats["rows_before"], stats["rows_after"],
                 stats["files_before"], stats["files_after"])
 

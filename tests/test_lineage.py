@@ -81,9 +81,13 @@ def test_add_lineage_numbers_by_key_and_stamps_constants(spark):
     assert len({r["_meta_Surrogate_Unique_ID"] for r in out}) == 3
 
 
-def test_ingest_bronze_matches_brute_force(spark, sf0001):
-    bronze = ingest_opportunity_batch(spark, sf0001, as_of=AS_OF).collect()
-    table = pq.read_table(f"{sf0001}/landing_opportunity.parquet").to_pylist()
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_ingest_bronze_matches_brute_force(spark, dataset):
+    from tests.conftest import data_root
+
+    folder = str(data_root() / dataset)
+    bronze = ingest_opportunity_batch(spark, folder, as_of=AS_OF).collect()
+    table = pq.read_table(f"{folder}/landing_opportunity.parquet").to_pylist()
     source_cols = [c for c in table[0] if c not in ("landing_file", "landing_row", "landed_at")]
     ordered = sorted(table, key=lambda r: (r["landing_file"].encode("utf-8"), r["landing_row"]))
     expected = {
@@ -157,3 +161,16 @@ def test_quarantine_and_staging_folders_differ():
     z = Zones("/lake", "CRM", "opportunity", AS_OF)
     assert len({z.landing, z.staging, z.archive, z.quarantine}) == 4
     assert z.quarantine == "Quarantine/CRM/opportunity/2025/01/01/00/05"
+
+
+def test_stream_drain_and_batch_load_agree(spark, sf0001, scratch):
+    from bronzeline.streaming import landing as streams
+
+    batch = spark.read.parquet(f"{sf0001}/landing_opportunity.parquet")
+    batch.repartition("landing_file").write.parquet(f"{scratch}/landing")
+    streams.drain_landing(spark, f"{scratch}/landing", batch.schema, f"{scratch}/bronze", f"{scratch}/ckpt")
+    drained = streams.read_bronze_batches(spark, f"{scratch}/bronze")
+    loaded = ingest_opportunity_batch(spark, sf0001, as_of=AS_OF)
+    cols = [c for c in drained.columns if not c.startswith("_meta_")] + ["_meta_Hash_All_Columns"]
+    assert drained.select(cols).exceptAll(loaded.select(cols)).count() == 0
+    assert loaded.select(cols).exceptAll(drained.select(cols)).count() == 0

@@ -88,3 +88,20 @@ def test_run_log_matches_brute_force(spark, rows):
         for r in build_run_log(df).collect()
     }
     assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 10**6)), max_size=60), st.integers(1, 3))
+def test_compaction_keeps_the_multiset_of_rows(spark, tmp_path_factory, rows, parts):
+    from bronzeline.plans.maintenance import compact_location
+
+    folder = str(tmp_path_factory.mktemp("compact"))
+    df = spark.createDataFrame(rows + rows[:5], "p INT, v BIGINT")
+    df.repartition(parts * 3).write.partitionBy("p").parquet(f"{folder}/src")
+    stats = compact_location(spark, f"{folder}/src", f"{folder}/dst", ["p"], target_bytes=1 << 12)
+    if not rows:
+        assert stats["written"] is False and stats["rows_after"] == 0
+        return
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/dst").select("p", "v").collect())
+    assert got == sorted(rows + rows[:5])
+    assert stats["rows_before"] == stats["rows_after"] == len(rows) + len(rows[:5])
