@@ -78,3 +78,16 @@ def test_run_log_stream_applies_updates_from_later_batches(spark, scratch):
     streams.start_upsert_stream(streams.run_log_state(stream), out, ckpt)
     log = streams.run_log_from_state(streams.latest_rows(spark, out, ["Notebook_Name", "Log_ID"])).collect()
     assert [(r["Log_ID"], r["Run_Status"], r["Run_Message"]) for r in log] == [(1, "Completed", "ok")]
+
+
+def test_replayed_micro_batch_replaces_its_partial_output(spark, scratch):
+    landing, bronze, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
+    land(spark, landing, rows_for("a", 3))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    # Left-over output of a batch 0 that died part-way, made up for the test.
+    streams.drain_landing(spark, landing, schema, bronze, f"{scratch}/other_ckpt")
+    stale = streams.read_bronze_batches(spark, bronze).limit(1)
+    stale.write.mode("overwrite").parquet(f"{bronze}/batch_id=0")
+    streams.drain_landing(spark, landing, schema, bronze, ckpt)
+    got = streams.read_bronze_batches(spark, bronze).groupBy("_meta_Source_Filename").count().collect()
+    assert dict(got) == {"a": 3}
