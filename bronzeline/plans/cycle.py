@@ -120,13 +120,14 @@ def _event(kind: str, log_id: Column, parent: Column | None, notebook: str | Col
     )
 
 
-def cycle_events(planned: DataFrame, master: int, master_status: Column | str, first_event_id: int,
+def cycle_events(planned: DataFrame, master: int, master_status: Column | str | None, first_event_id: int,
                  as_of: _dt.datetime, master_system: str = "ALL") -> DataFrame:
     """Run-log events of one cycle: the master, and per object its run and two steps.
 
     ``planned`` has the plan's columns and the outcome columns. Events are
     generated per object with one ``explode``; ids follow the object's
-    allocated log ids, event ids follow (object order, step order).
+    allocated log ids, event ids follow (object order, step order). With
+    ``master_status`` None the master run is opened but not closed.
     """
     params = F.to_json(F.struct(
         F.col("SourceSystemCode").alias("varSourceSystem"), F.col("TargetTableName").alias("varTable"),
@@ -164,15 +165,18 @@ def cycle_events(planned: DataFrame, master: int, master_status: Column | str, f
         [(first_event_id, "log_init", master, "", "InProgress", "Initialised")],
         "event_id BIGINT, event_kind STRING, Log_ID BIGINT, Parent_Log_ID STRING, Run_Status STRING, Run_Message STRING",
     )
-    status = master_status if isinstance(master_status, Column) else F.lit(master_status)
-    last_id = F.lit(first_event_id + 1) + F.lit(per) * planned.count()
-    master_events = master_rows.unionByName(
-        master_rows.select(
-            last_id.cast("bigint").alias("event_id"), F.lit("log_update").alias("event_kind"),
-            F.lit(master).cast("bigint").alias("Log_ID"), F.lit(None).cast("string").alias("Parent_Log_ID"),
-            status.alias("Run_Status"), F.lit("cycle finished").alias("Run_Message"),
+    master_events = master_rows
+    if master_status is not None:
+        status = master_status if isinstance(master_status, Column) else F.lit(master_status)
+        last_id = F.lit(first_event_id + 1) + F.lit(per) * planned.count()
+        master_events = master_rows.unionByName(
+            master_rows.select(
+                last_id.cast("bigint").alias("event_id"), F.lit("log_update").alias("event_kind"),
+                F.lit(master).cast("bigint").alias("Log_ID"), F.lit(None).cast("string").alias("Parent_Log_ID"),
+                status.alias("Run_Status"), F.lit("cycle finished").alias("Run_Message"),
+            )
         )
-    ).select(
+    master_events = master_events.select(
         "event_id", "event_kind", "Log_ID", "Parent_Log_ID", F.lit(master_system).alias("Source_System_Code"),
         F.lit(audit.MASTER_NOTEBOOK).alias("Notebook_Name"), "Run_Status", "Run_Message",
         F.lit(None).cast("string").alias("Error_Message"), F.lit(None).cast("string").alias("ExecutionParameters"),
@@ -182,6 +186,11 @@ def cycle_events(planned: DataFrame, master: int, master_status: Column | str, f
     return stamped.withColumn("event_time", instant(as_of))
 
 
+def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The lakehouse run-event log; appends may carry different columns, so schemas are merged."""
+    return spark.read.option("mergeSchema", "true").parquet(log_path)
+
+
 def run_master_ingestion(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: _dt.datetime = DEFAULT_AS_OF,
     loaders: dict[str, Loader] | None = None,
@@ -212,13 +221,20 @@ def run_master_ingestion(
     planned.write.parquet(planned_path)
     planned = spark.read.parquet(planned_path)
     first_event = int(events.agg(F.coalesce(F.max("event_id"), F.lit(0))).first()[0]) + 1
-    unfinished = planned.where(
-        (F.col("extract_status") != "Completed") | (F.col("load_status") != "Completed")
-    ).limit(1).count()
-    master_status = "Error Occurred" if unfinished else "Succeeded"
-    new_events = cycle_events(planned, master, master_status, first_event, as_of)
     log_path = table_path(root, "run_event")
-    new_events.write.mode("append").parquet(log_path)
+    cycle_events(planned, master, None, first_event, as_of).write.mode("append").parquet(log_path)
+    # Gate: the master fails when any of its children did not complete.
+    unfinished = audit.count_unfinished(audit.build_run_log(read_log(spark, log_path))).where(
+        F.col("master_log_id") == master
+    ).select("unfinished").first()
+    master_status = "Error Occurred" if unfinished and unfinished[0] > 0 else "Succeeded"
+    last_event = int(read_log(spark, log_path).agg(F.max("event_id")).first()[0])
+    close = spark.createDataFrame(
+        [(last_event + 1, "log_update", master, None, "ALL", audit.MASTER_NOTEBOOK, master_status, "cycle finished")],
+        "event_id BIGINT, event_kind STRING, Log_ID BIGINT, Parent_Log_ID STRING, Source_System_Code STRING, "
+        "Notebook_Name STRING, Run_Status STRING, Run_Message STRING",
+    ).withColumn("event_time", instant(as_of))
+    close.write.mode("append").parquet(log_path)
     ok = (F.col("extract_status") == "Completed") & (F.col("load_status") == "Completed")
     enabled = planned.select(
         *KEY, F.lit("IsEnabled").alias("field"), F.when(ok, "Y").otherwise("E").alias("value"), F.lit(1).alias("seq")
@@ -232,7 +248,7 @@ def run_master_ingestion(
         read_table(spark, data_dir, "source_object"), enabled.unionByName(stamped), as_of, stamp_last_run=False
     )
     updated.write.parquet(table_path(root, "source_object"))
-    return audit.build_run_log(spark.read.parquet(log_path))
+    return audit.build_run_log(read_log(spark, log_path))
 
 
 def rerun_failed_objects(
