@@ -129,6 +129,8 @@ def overwrite_table(
 # --- upsert ----------------------------------------------------------------------
 
 ACTION = "__bl_action"
+# Largest upsert source, in rows, that is broadcast instead of shuffling the target.
+DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def _any_null(cols: list[Column]) -> Column:
@@ -153,7 +155,8 @@ def check_unique_keys(source: DataFrame, keys: list[str]) -> None:
 
 
 def upsert_actions(
-    target: DataFrame, source: DataFrame, keys: list[str], preserve: tuple[str, ...] = ()
+    target: DataFrame, source: DataFrame, keys: list[str], preserve: tuple[str, ...] = (),
+    broadcast_source: bool = False,
 ) -> DataFrame:
     """The merged table, with an extra column ``__bl_action``: insert, update or keep.
 
@@ -162,6 +165,12 @@ def upsert_actions(
     A matched row takes every source value, NULLs included; columns only the
     target has, and ``preserve`` columns, keep the target's value. Columns
     only the source has are added (NULL on target-only rows).
+
+    By default both sides are shuffled on the keys (full outer join). With
+    ``broadcast_source`` (for a source whose size was checked) the target is
+    never shuffled: it streams through a left join against the broadcast
+    source, and inserts are the source keys missing from the (small) set of
+    matched keys.
     """
     t_cols = target.columns
     s_cols = source.columns
@@ -186,7 +195,24 @@ def upsert_actions(
 
     keyed_t = t.where(~_any_null([F.col(ti[k]) for k in keys]))
     keyed_s = s.where(~_any_null([F.col(si[k]) for k in keys]))
-    joined = keyed_t.join(keyed_s, cond, "full_outer")
+    if broadcast_source:
+        kept_or_updated = keyed_t.join(F.broadcast(keyed_s), cond, "left")
+        matched_keys = keyed_t.select(*[F.col(ti[k]) for k in keys]).join(
+            F.broadcast(keyed_s.select(*[F.col(si[k]) for k in keys])), cond, "left_semi"
+        ).distinct()
+        inserts = keyed_s.join(
+            F.broadcast(matched_keys),
+            [F.col(si[k]) == matched_keys[ti[k]] for k in keys], "left_anti",
+        )
+        typed_t = t.schema
+        joined = kept_or_updated.unionByName(
+            inserts.select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in typed_t.fields if f.name != "__bl_t"],
+                F.lit(None).cast("boolean").alias("__bl_t"), *inserts.columns,
+            ).select(*kept_or_updated.columns)
+        )
+    else:
+        joined = keyed_t.join(keyed_s, cond, "full_outer")
 
     matched = F.col("__bl_t").isNotNull() & F.col("__bl_s").isNotNull()
     from_source = F.col("__bl_s").isNotNull()
@@ -241,12 +267,15 @@ def upsert_table(
     out_path: str,
     preserve: tuple[str, ...] = (),
     evolve: bool = False,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> dict:
     """Merge ``source`` into the table at ``target_path``, writing the result to ``out_path``.
 
     Raises on repeated non-NULL source keys before writing. A missing target
     is created from the source. With ``evolve``, new source columns widen the
-    table. Returns the write metrics as a dict of ints.
+    table. A source of at most ``broadcast_rows`` rows (counted first, up to
+    that bound) is broadcast so the target is not shuffled; ``None`` always
+    shuffles. Returns the write metrics as a dict of ints.
     """
     if qualified(spark, target_path) == qualified(spark, out_path):
         raise SameLocation("an upsert must write to a new location")
@@ -255,7 +284,8 @@ def upsert_table(
         target = spark.read.parquet(target_path)
         if not evolve:
             check_columns_subset(source.columns, target.columns)
-        actions = upsert_actions(target, source, keys, preserve)
+        small = broadcast_rows is not None and source.limit(broadcast_rows + 1).count() <= broadcast_rows
+        actions = upsert_actions(target, source, keys, preserve, broadcast_source=small)
     else:
         actions = source.withColumn(ACTION, F.lit("insert"))
     obs = Observation()

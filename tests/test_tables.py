@@ -137,3 +137,19 @@ def test_upsert_preserves_listed_columns_and_keeps_target_only_ones(spark, scrat
     got = sorted(tuple(r) for r in tables.upsert_actions(target, source, ["id"], preserve=("processed",))
                  .drop(tables.ACTION).collect())
     assert got == [(1, "b", "2024-01-01", "t1"), (2, "c", "2024-02-02", None)]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 15)), st.text(max_size=2)), max_size=15),
+    st.dictionaries(st.one_of(st.integers(0, 15)), st.text(max_size=2), max_size=10),
+    st.lists(st.text(max_size=2), max_size=3),
+)
+def test_broadcast_and_shuffled_upserts_agree(spark, target, source, null_key_names):
+    t = spark.createDataFrame([(k, v, 1) for k, v in target], SCHEMA)
+    s = spark.createDataFrame([(k, v, 2) for k, v in source.items()] + [(None, n, 3) for n in null_key_names], SCHEMA)
+    shuffled = tables.upsert_actions(t, s, ["id"])
+    broadcast = tables.upsert_actions(t, s, ["id"], broadcast_source=True)
+    assert rows_of(shuffled) == rows_of(broadcast)
+    plan = broadcast._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
