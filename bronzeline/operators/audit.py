@@ -27,18 +27,24 @@ def _open_and_last_update(
     events: DataFrame, open_kind: str, update_kind: str, key: list[str],
     open_fields: list[str], update_fields: list[str],
 ) -> DataFrame:
-    """Per key: the first open event and the last update after it (NULL struct when none)."""
-    opens = events.where(F.col("event_kind") == open_kind).groupBy(*key).agg(
-        F.min_by(F.struct("event_id", "event_time", *open_fields), F.col("event_id")).alias("o")
-    )
-    updates = events.where(F.col("event_kind") == update_kind).groupBy(*key).agg(
-        F.max_by(F.struct("event_id", "event_time", *update_fields), F.col("event_id")).alias("u")
+    """Per key: the first open event and the last update after it (NULL struct when none).
+
+    One grouped aggregation over the events (one scan, one shuffle, no join):
+    ``min_by`` over open events and ``max_by`` over update events, each
+    ignoring rows of the other kind. Keys with no open event are dropped.
+    """
+    is_open = F.col("event_kind") == open_kind
+    is_update = F.col("event_kind") == update_kind
+    both = events.where(is_open | is_update).groupBy(*key).agg(
+        F.min_by(F.struct("event_id", "event_time", *open_fields), F.when(is_open, F.col("event_id"))).alias("o"),
+        F.max_by(
+            F.struct("event_id", "event_time", *update_fields), F.when(is_update, F.col("event_id"))
+        ).alias("u"),
     )
-    joined = opens.join(updates, key, "left")
     # The last update applies only when it comes after the open; if it does
     # not, no update does (every other update has a lower event_id still).
     applies = F.col("u.event_id") > F.col("o.event_id")
-    return joined.withColumn("u", F.when(applies, F.col("u")))
+    return both.where(F.col("o").isNotNull()).withColumn("u", F.when(applies, F.col("u")))
 
 
 def build_run_log(events: DataFrame) -> DataFrame:
