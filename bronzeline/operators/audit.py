@@ -478,15 +478,13 @@ def build_control_details(ops: DataFrame) -> DataFrame:
     ]
     row = F.struct(order.alias("ord"), *fields)
     key = list(DETAIL_KEY)
-    opens = ops.where(F.col("Log_Operation").isin(*DETAIL_INSERTS)).groupBy(*key).agg(
-        F.min_by(row, order).alias("o")
-    )
-    updates = ops.where(F.col("Log_Operation") == DETAIL_UPDATE).groupBy(*key).agg(
-        F.max_by(row, order).alias("u")
-    )
-    j = opens.join(updates, [opens[k].eqNullSafe(updates[k]) for k in key], "left").select(
-        *[opens[k] for k in key], "o", "u"
-    )
+    is_insert = F.col("Log_Operation").isin(*DETAIL_INSERTS)
+    is_update = F.col("Log_Operation") == DETAIL_UPDATE
+    # One grouped aggregation: the first insert and the last update per key.
+    j = ops.where(is_insert | is_update).groupBy(*key).agg(
+        F.min_by(row, F.when(is_insert, order)).alias("o"),
+        F.max_by(row, F.when(is_update, order)).alias("u"),
+    ).where(F.col("o").isNotNull())
     win = F.when(F.col("u.ord") > F.col("o.ord"), F.col("u")).otherwise(F.col("o"))
     w = j.withColumn("w", win)
     return w.select(
