@@ -356,16 +356,15 @@ def latest_copy_metrics(activities: DataFrame, as_of, before_days: int = 5,
     now = as_of if isinstance(as_of, Column) else instant(as_of)
     lo = F.timestamp_add("DAY", F.lit(-before_days), now)
     hi = F.timestamp_add("DAY", F.lit(after_days), now)
-    eligible = activities.where(
-        (F.col("activity_name") == COPY_ACTIVITY) & (F.col("updated_at") >= lo) & (F.col("updated_at") <= hi)
-    )
-    latest = eligible.groupBy("pipeline_run_id").agg(
+    eligible = (F.col("activity_name") == COPY_ACTIVITY) & (F.col("updated_at") >= lo) & (F.col("updated_at") <= hi)
+    # One grouped aggregation over all activities: every run gets a row, and
+    # only eligible activities compete for the latest one.
+    j = activities.groupBy("pipeline_run_id").agg(
         F.max_by(
-            F.struct("activity_run_id", "output"), F.struct("activity_start", "activity_run_id")
+            F.struct("activity_run_id", "output"),
+            F.when(eligible, F.struct("activity_start", "activity_run_id")),
         ).alias("a")
     )
-    runs = activities.select("pipeline_run_id").distinct()
-    j = runs.join(latest, "pipeline_run_id", "left")
     has = F.col("a").isNotNull()
     c = {k: F.coalesce(F.col(f"a.output.{k}"), F.lit(0)).cast("bigint") for k in OUTPUT_COUNTERS}
     rows_read = F.when(c["rowsRead"] == 0, c["dataRead"]).otherwise(c["rowsRead"])
