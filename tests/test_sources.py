@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import shutil
 
 from bronzeline.sources import files
 from bronzeline.sources.paged import read_paged_source
@@ -55,3 +57,40 @@ def test_paged_source_follows_links_per_object(spark):
     got = sorted((r["object_name"], r["page_no"], r["http_status"]) for r in df.collect())
     assert got == [("a", 0, 200), ("a", 1, 200), ("a", 2, 200), ("b", 0, 200), ("c", 0, 500)]
     assert df.rdd.getNumPartitions() == 3
+
+
+def test_merged_parquet_tree_reads_every_depth_with_missing_columns_null(spark, scratch):
+    spark.createDataFrame([(1, "a")], "id BIGINT, name STRING").write.parquet(f"{scratch}/t/2024/01/01")
+    spark.createDataFrame([(2, "b", "x")], "id BIGINT, name STRING, extra STRING").write.parquet(f"{scratch}/t/2024/07/02/deep")
+    got = sorted(tuple(r) for r in files.read_parquet_merged(spark, f"{scratch}/t").select("id", "name", "extra").collect())
+    assert got == [(1, "a", None), (2, "b", "x")]
+
+
+def test_file_drop_reads_only_the_prefix_at_any_depth(spark, scratch):
+    # Dropped files made up for the test: two of the table, one decoy of another table.
+    drop = f"{scratch}/drop"
+    for folder, name, rows in (("a", "account_1.txt", [("1", "x|y")]), ("a/b", "account_2.txt", [("2", None)]),
+                               ("a", "contact_1.txt", [("9", "decoy")])):
+        spark.createDataFrame(rows, "id STRING, note STRING").coalesce(1).write.option("header", "true") \
+            .option("sep", "|").option("escape", "\\").option("nullValue", files.NULL_MARKER) \
+            .csv(f"{scratch}/tmp_{name}")
+        src = [p for p in os.listdir(f"{scratch}/tmp_{name}") if p.endswith(".csv")][0]
+        os.makedirs(f"{drop}/{folder}", exist_ok=True)
+        shutil.copy(f"{scratch}/tmp_{name}/{src}", f"{drop}/{folder}/{name}")
+    got = sorted(tuple(r) for r in files.read_file_drop(spark, drop, "account").select("id", "note").collect())
+    assert got == [("1", "x|y"), ("2", None)]
+
+
+def test_catalog_csv_with_byte_order_mark_and_lookup_csv(spark, scratch):
+    os.makedirs(f"{scratch}/csv", exist_ok=True)
+    # Catalog text made up for the test, starting with a UTF-8 byte-order mark.
+    with open(f"{scratch}/csv/catalog.csv", "w", encoding="utf-8") as f:
+        f.write('﻿"Code","Table","Note"\n"ERP","t1",""\n"CRM","t2","a, b"\n')
+    table = files.import_mapped_csv(
+        spark, f"{scratch}/csv", {"Code": "SourceSystemCode", "Table": "TargetTableName", "Note": "Note"},
+        f"{scratch}/control", ["SourceSystemCode", "TargetTableName"],
+    )
+    got = sorted(tuple(r) for r in table.select("SourceSystemCode", "TargetTableName", "Note").collect())
+    assert got == [("CRM", "t2", "a, b"), ("ERP", "t1", None)]
+    lookup = files.load_lookup_csv(spark, f"{scratch}/csv", f"{scratch}/lookup")
+    assert lookup.count() == 2
