@@ -60,19 +60,28 @@ def bronze_batch(batch: DataFrame, file_col: str, position_col: str,
 
 def drain_landing(
     spark: SparkSession, landing_dir: str, schema: T.StructType, bronze_dir: str, checkpoint_dir: str,
-    file_col: str = "landing_file", position_col: str = "landing_row",
+    file_col: str | None = "landing_file", position_col: str | None = "landing_row",
     drop_columns: tuple[str, ...] = ("landing_file", "landing_row", "landed_at"),
     files_per_batch: int | None = None, max_batches: int | None = None,
 ):
     """Load files landed since the last run into Bronze, each file exactly once.
 
     Runs with ``availableNow``: everything landed so far is processed, then
-    the query stops. The file-source checkpoint remembers consumed files, so
+    the query stops. With ``file_col`` None the file and each row's position
+    come from the landed Parquet file itself (path and row index). The file-source checkpoint remembers consumed files, so
     a second run adds nothing. Landing is never modified. With
     ``max_batches`` the query is stopped after that many micro-batches (used
     to interrupt a drain). Returns the finished streaming query.
     """
     stream = landing_stream(spark, landing_dir, schema, files_per_batch)
+    if file_col is None:
+        # Files as they land carry no bookkeeping columns: take the file and the
+        # row's position in it from the file itself.
+        stream = stream.select(
+            "*", F.col("_metadata.file_path").alias("__bl_file"), F.col("_metadata.row_index").alias("__bl_pos")
+        )
+        file_col, position_col = "__bl_file", "__bl_pos"
+        drop_columns = tuple(drop_columns) + ("__bl_file", "__bl_pos")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = bronze_batch(batch, file_col, position_col, drop_columns)

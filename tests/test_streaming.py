@@ -91,3 +91,16 @@ def test_replayed_micro_batch_replaces_its_partial_output(spark, scratch):
     streams.drain_landing(spark, landing, schema, bronze, ckpt)
     got = streams.read_bronze_batches(spark, bronze).groupBy("_meta_Source_Filename").count().collect()
     assert dict(got) == {"a": 3}
+
+
+def test_drain_of_plain_files_takes_file_and_position_from_the_file(spark, scratch):
+    landing, bronze, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
+    plain = "Id STRING, Name STRING"
+    spark.createDataFrame([("a", "x"), ("b", "y"), ("c", None)], plain).coalesce(1).write.parquet(f"{landing}/f1")
+    schema = spark.createDataFrame([], plain).schema
+    streams.drain_landing(spark, landing, schema, bronze, ckpt, file_col=None, position_col=None, drop_columns=())
+    rows = streams.read_bronze_batches(spark, bronze).collect()
+    assert sorted(r["_meta_File_Row_Number"] for r in rows) == [1, 2, 3]
+    assert {r["_meta_Source_Filename"].rsplit("/", 2)[-2] for r in rows} == {"f1"}
+    assert set(rows[0].asDict()) == {"Id", "Name", "_meta_Processed_Datetime", "_meta_Source_Filename",
+                                     "_meta_File_Row_Number", "_meta_Surrogate_Unique_ID", "_meta_Hash_All_Columns"}
