@@ -174,3 +174,17 @@ def test_stream_drain_and_batch_load_agree(spark, sf0001, scratch):
     cols = [c for c in drained.columns if not c.startswith("_meta_")] + ["_meta_Hash_All_Columns"]
     assert drained.select(cols).exceptAll(loaded.select(cols)).count() == 0
     assert loaded.select(cols).exceptAll(drained.select(cols)).count() == 0
+
+
+def test_plain_landed_files_number_by_file_then_position(spark, scratch):
+    from bronzeline.sources.files import read_landed
+
+    plain = "Id STRING, Name STRING"
+    spark.createDataFrame([("b1", "x"), ("b2", "y")], plain).coalesce(1).write.parquet(f"{scratch}/landing/b")
+    spark.createDataFrame([("a1", "x"), ("a2", None), ("a3", "z")], plain).coalesce(1).write.parquet(f"{scratch}/landing/a")
+    batch = read_landed(spark, f"{scratch}/landing")
+    result = ingest_bronze(spark, batch, f"{scratch}/lh", "CRM", "t", "lbl", AS_OF, drop_columns=("landing_file", "landing_row"))
+    rows = spark.read.parquet(result["bronze_path"]).orderBy("_meta_File_Row_Number").collect()
+    assert [r["Id"] for r in rows] == ["a1", "a2", "a3", "b1", "b2"]
+    assert [r["_meta_File_Row_Number"] for r in rows] == [1, 2, 3, 4, 5]
+    assert rows[1]["_meta_Hash_All_Columns"] == sha(["a2"])
