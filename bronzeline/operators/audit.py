@@ -351,11 +351,17 @@ def latest_copy_metrics(activities: DataFrame, as_of, before_days: int = 5,
     rowsRead / rowsWritten falls back to dataRead / dataWritten and
     ``rows_from_volume`` flags it. Runs with no eligible activity get NULLs.
     """
+    import datetime as _dt
+
     from bronzeline.workspace import instant
 
-    now = as_of if isinstance(as_of, Column) else instant(as_of)
-    lo = F.timestamp_add("DAY", F.lit(-before_days), now)
-    hi = F.timestamp_add("DAY", F.lit(after_days), now)
+    if isinstance(as_of, Column):
+        # Whole days as exact 24-hour spans, whatever the session time zone.
+        lo = F.timestamp_micros(F.unix_micros(as_of) - F.lit(before_days * 86_400_000_000))
+        hi = F.timestamp_micros(F.unix_micros(as_of) + F.lit(after_days * 86_400_000_000))
+    else:
+        lo = instant(as_of - _dt.timedelta(days=before_days))
+        hi = instant(as_of + _dt.timedelta(days=after_days))
     eligible = (F.col("activity_name") == COPY_ACTIVITY) & (F.col("updated_at") >= lo) & (F.col("updated_at") <= hi)
     # One grouped aggregation over all activities: every run gets a row, and
     # only eligible activities compete for the latest one.

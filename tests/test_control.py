@@ -256,3 +256,16 @@ def test_unpivot_with_real_ids_keeps_them(spark):
     df = spark.createDataFrame([(1, "A", None)], "id BIGINT, label STRING, value STRING")
     got = sorted(tuple(r) for r in nested.unpivot_to_long(df, ids=["id"]).collect())
     assert got == [(1, "label", "A"), (1, "value", None)]
+
+
+def test_copy_window_does_not_depend_on_session_time_zone(spark, sf001):
+    from bronzeline.plans import control
+
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+        sydney = sorted(tuple(r) for r in control.copy_metrics(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    utc = sorted(tuple(r) for r in control.copy_metrics(spark, sf001).collect())
+    assert sydney == utc
