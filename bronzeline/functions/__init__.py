@@ -1,0 +1 @@
+"""Column expressions: Bronze text forms, SHA-256 row fingerprints and lenient parsers."""

@@ -1,0 +1 @@
+"""Readers and writers: delimited text, Parquet trees, relational extracts and paged JSON."""

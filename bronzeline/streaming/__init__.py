@@ -1,0 +1 @@
+"""Structured Streaming jobs: Landing drains and stateful run-log and replica streams."""
