@@ -36,6 +36,32 @@ def check_columns_subset(batch_columns: list[str], table_columns: list[str]) ->
         raise SchemaMismatch(f"columns not in the target table: {unknown}")
 
 
+_INTEGRAL_ORDER = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _widens(batch_type: T.DataType, table_type: T.DataType) -> bool:
+    """True when values of ``batch_type`` are stored as ``table_type`` without loss or failure."""
+    if batch_type == table_type or isinstance(batch_type, T.NullType):
+        return True
+    integral = [i for i, t in enumerate(_INTEGRAL_ORDER) if isinstance(batch_type, t)]
+    if integral:
+        wider = [i for i, t in enumerate(_INTEGRAL_ORDER) if isinstance(table_type, t)]
+        return bool(wider and wider[0] >= integral[0]) or isinstance(table_type, (T.DoubleType, T.DecimalType))
+    return isinstance(batch_type, T.FloatType) and isinstance(table_type, T.DoubleType)
+
+
+def check_types(batch: T.StructType, table: T.StructType) -> None:
+    """Raise ``SchemaMismatch`` when a shared column would need a lossy or failing cast."""
+    types = {f.name: f.dataType for f in table.fields}
+    bad = [
+        f"{f.name}: {f.dataType.simpleString()} -> {types[f.name].simpleString()}"
+        for f in batch.fields
+        if f.name in types and not _widens(f.dataType, types[f.name])
+    ]
+    if bad:
+        raise SchemaMismatch(f"column types do not fit the target table: {bad}")
+
+
 def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """``df`` in ``schema``'s column order and types; missing columns are typed NULLs."""
     present = set(df.columns)
@@ -58,12 +84,15 @@ def append_checked(spark: SparkSession, df: DataFrame, table_path: str) -> dict:
     """Append ``df`` to the table at ``table_path``, creating it when absent.
 
     The batch's column names must be a subset of the table's (case-sensitive,
-    any order) or ``SchemaMismatch`` is raised before anything is written.
-    Missing columns are written as NULL. Returns ``{"rows_inserted": n}``.
+    any order), and shared columns must fit the table's types without loss
+    (equal, NULL-typed, or a widening such as int to bigint); otherwise
+    ``SchemaMismatch`` is raised before anything is written. Missing columns
+    are written as NULL. Returns ``{"rows_inserted": n}``.
     """
     if has_data_files(spark, table_path):
         target_schema = spark.read.parquet(table_path).schema
         check_columns_subset(df.columns, [f.name for f in target_schema.fields])
+        check_types(df.schema, target_schema)
         batch = align_to_schema(df, target_schema)
     else:
         batch = df

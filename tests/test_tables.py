@@ -153,3 +153,12 @@ def test_broadcast_and_shuffled_upserts_agree(spark, target, source, null_key_na
     assert rows_of(shuffled) == rows_of(broadcast)
     plan = broadcast._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan
+
+
+def test_append_checked_refuses_lossy_types_before_writing(spark, scratch):
+    path = f"{scratch}/t"
+    spark.createDataFrame([(1, "a")], "id BIGINT, name STRING").write.parquet(path)
+    with pytest.raises(tables.SchemaMismatch):
+        tables.append_checked(spark, spark.createDataFrame([("x", "b")], "id STRING, name STRING"), path)
+    tables.append_checked(spark, spark.createDataFrame([(2, "b")], "id INT, name STRING"), path)
+    assert rows_of(spark.read.parquet(path)) == [(1, "a"), (2, "b")]
