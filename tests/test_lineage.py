@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -188,3 +189,13 @@ def test_plain_landed_files_number_by_file_then_position(spark, scratch):
     assert [r["Id"] for r in rows] == ["a1", "a2", "a3", "b1", "b2"]
     assert [r["_meta_File_Row_Number"] for r in rows] == [1, 2, 3, 4, 5]
     assert rows[1]["_meta_Hash_All_Columns"] == sha(["a2"])
+
+
+def test_promoting_an_empty_batch_copies_nothing(spark, sf0001, scratch):
+    from bronzeline.plans.bronze import promoted_batch_report
+    from bronzeline.plans.zones import Zones
+
+    empty = spark.read.parquet(f"{sf0001}/landing_opportunity.parquet").limit(0)
+    zones = Zones(scratch, "CRM", "opportunity", AS_OF)
+    assert promoted_batch_report(spark, empty, zones).count() == 0
+    assert not os.path.exists(zones.files(zones.archive))

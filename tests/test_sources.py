@@ -94,3 +94,11 @@ def test_catalog_csv_with_byte_order_mark_and_lookup_csv(spark, scratch):
     assert got == [("CRM", "t2", "a, b"), ("ERP", "t1", None)]
     lookup = files.load_lookup_csv(spark, f"{scratch}/csv", f"{scratch}/lookup")
     assert lookup.count() == 2
+
+
+def test_gzip_writer_spreads_rows_over_several_files(spark, scratch):
+    df = spark.range(1000).selectExpr("cast(id as string) AS id")
+    files.write_delimited_gzip(df, f"{scratch}/many", num_files=4)
+    parts = [p for p in os.listdir(f"{scratch}/many") if p.endswith(".csv.gz")]
+    assert len(parts) == 4
+    assert files.read_delimited_gzip(spark, f"{scratch}/many").count() == 1000
