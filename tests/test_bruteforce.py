@@ -8,6 +8,7 @@ import hashlib
 import json
 
 import pyarrow.parquet as pq
+import pytest
 
 from bronzeline.plans import control, relational
 from bronzeline.plans.sql import reference_sql
@@ -137,3 +138,33 @@ def test_object_run_history_matches_python(spark, sf001):
         for r in control.run_history_by_object(spark, sf001).collect()
     }
     assert got == expected
+
+
+def parse_options_python(text):
+    if text is None or text == "":
+        return None, False
+    pairs = [item.split("=") for item in text.split(";")]
+    if any(len(p) != 2 for p in pairs):
+        return None, True
+    keys = [p[0].strip() for p in pairs]
+    if len(set(keys)) != len(keys):
+        return None, True
+    return {k: p[1].strip() for k, p in zip(keys, pairs)}, False
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_catalog_options_match_python(spark, dataset):
+    from tests.conftest import data_root
+
+    folder = str(data_root() / dataset)
+    rows = pq.read_table(f"{folder}/source_object.parquet").to_pylist()
+    expected = sorted(
+        (r["SourceSystemCode"], r["SourceSchemaName"] or "", r["TargetTableName"] or "", r["Options"] or "",
+         str(parse_options_python(r["Options"])))
+        for r in rows
+    )
+    got = sorted(
+        (r[0], r[1] or "", r[2] or "", r[3] or "", str((r[4], r[5])))
+        for r in control.catalog_options(spark, folder).collect()
+    )
+    assert got == expected
