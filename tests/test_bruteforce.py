@@ -168,3 +168,19 @@ def test_catalog_options_match_python(spark, dataset):
         for r in control.catalog_options(spark, folder).collect()
     )
     assert got == expected
+
+
+def test_account_lineage_matches_python(spark, sf001):
+    as_of = dt.datetime(2024, 12, 31, 13, 5, tzinfo=dt.timezone.utc)
+    stamped = relational.account_lineage(spark, sf001, as_of).collect()
+    rows = sorted(pq.read_table(f"{sf001}/account_current.parquet").to_pylist(), key=lambda r: r["account_id"])
+    by_number = {n: r for n, r in enumerate(rows, start=1)}
+    assert len(stamped) == len(rows)
+    for s in stamped:
+        r = by_number[s["_meta_File_Row_Number"]]
+        assert s["account_id"] == r["account_id"]
+        values = [text_form(r[c]) for c in r]
+        assert s["_meta_Hash_All_Columns"] == hashlib.sha256(
+            "||".join(v for v in values if v is not None).encode()
+        ).hexdigest()
+        assert s["_meta_Processed_Datetime"] == dt.datetime(2024, 12, 31, 13, 5)
