@@ -160,6 +160,10 @@ def ingest_bronze(
 ) -> dict:
     """Load a landed batch into Bronze: archive, stage, clean, stamp, write, mark.
 
+    The batch is range-sorted once on ``order_by`` while it is copied to
+    Archive and Staging; Bronze row numbers come from the Staging files'
+    row positions plus per-file offsets, so no step holds the whole batch in
+    one task. ``drop_columns`` (landing bookkeeping) are not carried or hashed.
     Fails with ``NoInputFiles`` when the batch has no rows, and with
     ``HeaderCollision`` when two headers clean to the same name. ``mode`` is
     ``append`` (create the table if absent) or ``overwrite`` (write a new
