@@ -55,7 +55,7 @@ def promote_batch(
         batch.write.mode("errorifexists").parquet(archive)
         spark.read.parquet(archive).write.mode("errorifexists").parquet(staging)
         return staging, archive
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = num_partitions or range_count(spark, batch)
     keys = [F.col(f"`{c}`") for c in order_by] + [F.col("__bl_tie")]
     ranged = (
         batch.withColumn("__bl_tie", F.monotonically_increasing_id())
@@ -72,6 +72,14 @@ def promote_batch(
     return staging, archive
 
 
+def range_count(spark: SparkSession, batch: DataFrame) -> int:
+    """Ranges for a batch: one per input split (each at most ``maxPartitionBytes``), at least the
+    cluster's parallelism and at most ``spark.sql.shuffle.partitions``. Planning the splits runs no job."""
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    splits = batch.rdd.getNumPartitions()
+    return max(1, min(limit, max(splits, spark.sparkContext.defaultParallelism)))
+
+
 def number_staged_rows(spark: SparkSession, staging: str, order_by: list[str], name: str) -> DataFrame:
     """Staged rows with ``name`` = 1..N in ``order_by`` order, from a range-sorted Staging copy.
 
