@@ -146,35 +146,35 @@ def _names(word: str) -> Iterator[str]:
 
 
 class SkipChain:
-    """Weights of looks, chain edges and skip edges."""
+    """Weights of looks, and how strongly chain edges and skip edges hold two labels together."""
 
-    def __init__(self, texts: list[str], rounds: int = 200, rate: float = 0.5, decay: float = 1e-4) -> None:
+    def __init__(self, texts: list[str], rounds: int = 300, rate: float = 0.2, decay: float = 1e-4) -> None:
         n = len(KINDS) + 1
-        self.looks, self.chain, self.skip = np.zeros((LOOKS, n)), np.zeros((n, n)), np.zeros((n, n))
-        rows, truth = [], []
+        self.looks, self.bonds = np.zeros((LOOKS, n)), np.zeros(2)
+        rows, near, truth = [], [], []
         for text in texts:
             field = Field(text)
             if field.spans:
-                labels = field.labels(pattern_spans(text))
-                known = np.eye(n)[labels]
-                near = np.zeros((2, len(labels), n))
-                for edges, sums in zip((field.chain, field.skips), near):
+                known = np.eye(n)[field.labels(pattern_spans(text))]
+                votes = np.zeros((2, *known.shape))
+                for edges, sums in zip((field.chain, field.skips), votes):
                     for a, b in ((0, 1), (1, 0)):
                         np.add.at(sums, edges[:, a], known[edges[:, b]])
-                rows.append(np.concatenate([np.array(field.features), *near], axis=1))
+                rows.append(np.array(field.features))
+                near.append(votes)
                 truth.append(known)
         if not rows:
             return
-        x, y = np.concatenate(rows), np.concatenate(truth)
-        weights, squares = np.zeros((x.shape[1], n)), np.full((x.shape[1], n), 1e-8)
+        x, votes, y = np.concatenate(rows), np.concatenate(near, axis=1), np.concatenate(truth)
+        squares, bond_squares = np.full_like(self.looks, 1e-6), np.full(2, 1e-6)
         for _ in range(rounds):  # each string's label given its neighbours' labels
-            z = np.exp((s := x @ weights) - s.max(axis=1, keepdims=True))
-            slope = x.T @ (y - z / z.sum(axis=1, keepdims=True)) / len(x) - decay * weights
+            off = (y - _shares(x @ self.looks + np.tensordot(self.bonds, votes, 1))) / len(x)
+            slope = x.T @ off - decay * self.looks
             squares += slope**2
-            weights += rate * slope / np.sqrt(squares)
-        self.looks = weights[:LOOKS]
-        even = lambda w: (w + w.T) / 2
-        self.chain, self.skip = even(weights[LOOKS : LOOKS + n]), even(weights[LOOKS + n :])
+            self.looks += rate * slope / np.sqrt(squares)
+            slope = (votes * off).sum(axis=(1, 2)) - decay * self.bonds
+            bond_squares += slope**2
+            self.bonds = np.maximum(self.bonds + rate * slope / np.sqrt(bond_squares), 0)
 
     def probabilities(self, field: Field, labels: np.ndarray) -> np.ndarray:
         """Loopy message passing; strings that a pattern covers keep its label."""
@@ -185,7 +185,7 @@ class SkipChain:
         edges = np.concatenate([field.chain, field.skips])
         if not len(edges):
             return _shares(own)
-        kind = np.array([self.chain, self.skip])[np.repeat([0, 1], [len(field.chain), len(field.skips)])]
+        kind = np.repeat(self.bonds, [len(field.chain), len(field.skips)])[:, None, None] * np.eye(own.shape[1])
         source, target = edges.T.reshape(-1), edges[:, ::-1].T.reshape(-1)
         kind, back = np.concatenate([kind, kind]), np.roll(np.arange(len(source)), len(edges))
         sent = np.zeros((len(source), own.shape[1]))
