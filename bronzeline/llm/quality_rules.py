@@ -47,7 +47,7 @@ BOILERPLATE = (
     "share this page", "back to top", "skip to content",
 )
 
-_WORD = F.lit(f"[^{BLANKS}]+")
+_WORD = f"[^{BLANKS}]+"
 #: Marks that ordinary sentences have rarely or never.
 _ODD_MARK = r"[!#$%&*<=>\\^`{|}~\[\]»›•·]"
 #: A subset of the odd marks.
@@ -81,7 +81,7 @@ def _repeated_window_words(words: Column) -> Column:
 
 
 def _bad_line(line: Column) -> Column:
-    words = F.regexp_count(line, _WORD)
+    words = F.regexp_count(line, F.lit(_WORD))
     odd = F.regexp_count(line, F.lit(_ODD_MARK)) * 2 >= F.greatest(words, F.lit(2))
     navigation = F.regexp_count(line, F.lit(_SEPARATOR)) * 3 >= F.greatest(words, F.lit(3))
     short = F.length(line) <= BOILERPLATE_CHARS
@@ -97,7 +97,7 @@ def judge_texts(df: DataFrame, text: str = "text", max_lost: float = 0.3) -> Dat
     """Add the counts, ``lost_share``, ``base_failed``, ``kept`` and ``clean_text`` to every row."""
     columns = [c for c in df.columns if c not in ADDED]
     df = df.withColumn("__text", F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")))
-    words = F.regexp_extract_all("__text", _WORD, F.lit(0))
+    words = F.regexp_extract_all("__text", F.lit(_WORD), F.lit(0))
     lines = F.filter(F.split("__text", "\n"), lambda x: x.rlike(f"[^{BLANKS}]"))
     df = computed(
         df,
