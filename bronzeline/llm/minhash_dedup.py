@@ -21,8 +21,9 @@ while a bucket of many copies costs one comparison for each copy.
 
 Equal texts are one node of the graph from the start. Each text is known by its
 64-bit hash. Texts without words link with nothing, not even with each other;
-texts of one to four words are one shingle. Null ids are allowed: such rows get
-the class of their text. Other columns are ignored.
+texts of one to four words are one shingle. Rows without an id get the class of
+their text; a class without any id has none. An id may stand on several rows.
+Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -165,22 +166,24 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose texts are similar."""
     pairs = stored(pairs.distinct(), "candidates")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = stored(texts.join(nodes, "node", "left_semi"), "candidate-texts")
+    chosen = stored(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "candidate-texts")
     left = chosen.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = chosen.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return stored(pairs.join(left, "a").join(right, "b").mapInPandas(_check, "a long, b long"), "links")
 
 
-def near_duplicate_classes(df: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` (smallest id of its class), ``class_size``, ``kept``."""
-    node = F.xxhash64("text")
-    rows = df.select(node.alias("node"), "doc_id", "text")
+def _classified(df: DataFrame) -> DataFrame:
+    """One row per document: ``node`` (hash of its text), ``doc_id``, ``has_words`` and ``class``, null without words."""
+    rows = df.select(F.xxhash64("text").alias("node"), "doc_id", "text")
     signed = stored(rows.mapInPandas(_sign, "node long, doc_id long, bands array<long>"), "signatures")
     nodes = signed.where("bands is not null").groupBy("node").agg(
         F.min("doc_id").alias("first"), F.first("bands").alias("bands")
     )
     nodes = stored(nodes, "distinct-texts")
-    texts = rows.join(nodes.select("node", F.col("first").alias("doc_id")), ["node", "doc_id"], "left_semi").select("node", "text")
+    # One row of each text is enough; most copies fall away before the shuffle for the check.
+    owners = nodes.select(F.col("node").alias("of"), "first")
+    texts = rows.join(owners, (F.col("node") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    texts = texts.select("node", "text")
 
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader != last")
@@ -203,17 +206,32 @@ def near_duplicate_classes(df: DataFrame) -> DataFrame:
     classes = connected_components(links.union(more))
 
     named = signed.select("node", "doc_id", F.col("bands").isNotNull().alias("has_words")).join(classes, "node", "left")
-    named = named.withColumn("class", F.when(F.col("has_words"), F.coalesce("component", "node")))
+    return named.select("node", "doc_id", "has_words", F.when(F.col("has_words"), F.coalesce("component", "node")).alias("class"))
+
+
+def near_duplicate_classes(df: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id``, ``class_id`` (smallest id of its class), ``class_size``, ``kept``."""
+    named = _classified(df)
     sizes = named.where("has_words").groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return named.join(sizes, "class", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
-        F.coalesce(F.col("doc_id") == F.col("class_id"), ~F.col("has_words")).alias("kept"),
+        F.coalesce(F.col("doc_id") == F.col("class_id"), F.col("class_id").isNull()).alias("kept"),
     )
 
 
 def drop_near_duplicates(df: DataFrame) -> DataFrame:
-    """The rows of ``df`` without those whose class keeps another document; rows without an id stay."""
-    dropped = near_duplicate_classes(df).where(~F.col("kept")).select("doc_id").distinct()
-    return df.join(dropped, "doc_id", "left_anti").select(df.columns)
+    """One row of ``df`` for each class, that of the smallest id, and all rows without words."""
+    named = stored(_classified(df), "classes")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")
+    best = named.where("has_words").groupBy("class").agg(F.min(order).alias("best")).select("best.node", "best.doc_id")
+    others = named.where(~F.col("has_words")).select("node", "doc_id").distinct()
+    chosen = best.withColumn("words", F.lit(True)).union(others.withColumn("words", F.lit(False)))
+    chosen = chosen.select(F.col("node").alias("__of"), F.col("doc_id").alias("__id"), F.col("words").alias("__words"))
+    rows = df.withColumn("__node", F.xxhash64("text")).join(
+        chosen, (F.col("__node") == F.col("__of")) & F.col("doc_id").eqNullSafe(F.col("__id"))
+    )
+    # Only a row that occurs more than once under one id can be left over.
+    unique = rows.where("__words").dropDuplicates(["__node"])
+    return unique.union(rows.where("not __words")).select(*[F.col(f"`{c}`") for c in df.columns])

@@ -76,8 +76,9 @@ class WordTokens(dict):
         if len(self) >= KNOWN_WORDS:
             self.clear()
         stem = word.rstrip(".,")
-        if stem.isalpha() and stem.isascii() | ("Σ" not in stem and unicodedata.is_normalized("NFC", stem)):
-            ids = self._stem(stem.lower())
+        low = stem.lower()
+        if low.isalpha() and low.isascii() | ("Σ" not in stem and unicodedata.is_normalized("NFC", low)):
+            ids = self._stem(low)
             if len(stem) < len(word):
                 ids += self._whole(word[len(stem) :])
         else:
