@@ -14,10 +14,14 @@ however long the text is.
 *Banding.* Texts that agree in all ``ROWS`` slots of a band are candidates. A
 pair at the threshold misses all ``BANDS`` bands once in about 60,000.
 
-*Checking.* First every candidate is compared with the leader of its bucket,
-and linked texts are merged. Then what lies in one bucket but not yet in one
-class is compared pair by pair, so no link between different classes is lost,
-while a bucket of many copies costs one comparison for each copy.
+*Checking.* First every candidate is compared with the leader of its bucket, the
+text that shares most buckets with most others, and linked texts are merged.
+Then what lies in one bucket but not yet in one class is compared with all the
+rest of the bucket, so no link between different classes is lost, while a bucket
+of many copies costs one comparison for each copy. A sketch of four bits for
+each slot and the texts' lengths rule out most candidates before their words
+are read; the join condition of the second step reads them, so that only links
+leave the join, however large the bucket.
 
 Equal texts are one node of the graph from the start. Each text is known by its
 64-bit hash. Texts without words link with nothing, not even with each other;
@@ -32,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzeline.llm.components import connected_components
@@ -42,6 +46,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 28, 5
 SIGNATURE = BANDS * ROWS
+#: Slots in which the sketches of a pair may differ: five deviations more than a pair at the threshold does.
+MOST_DIFFERENT = 50
 #: Words whose hashes a task keeps.
 KNOWN_WORDS = 300_000
 
@@ -126,18 +132,34 @@ def signature(keys: np.ndarray, counts: np.ndarray, slots: int = SIGNATURE) -> n
         until *= 2
 
 
-def band_keys(text: str | None) -> list[int] | None:
-    """One 64-bit key per band, or None for a text without words."""
-    keys, counts = shingles(text)
-    if not len(keys):
-        return None
-    rows = signature(keys, counts).reshape(BANDS, ROWS)
+def band_keys(slots: np.ndarray) -> list[int]:
+    """One 64-bit key per band of a signature."""
+    rows = slots.reshape(BANDS, ROWS)
     key = np.arange(1, BANDS + 1, dtype=np.uint64)
     for k in range(ROWS):
         key = mixed(key * _U(0x9E3779B97F4A7C15) + rows[:, k])
     return key.view(np.int64).tolist()
 
 
+def sketch(slots: np.ndarray) -> list[int]:
+    """Four bits of each slot, sixteen slots to a number."""
+    bits = np.zeros(-(-len(slots) // 16) * 16, np.uint64)
+    bits[: len(slots)] = slots & _U(15)
+    return np.bitwise_or.reduce(bits.reshape(-1, 16) << (np.arange(16, dtype=np.uint64) * _U(4)), axis=1).view(np.int64).tolist()
+
+
+def _may_be_similar(a: str, b: str) -> Column:
+    """Whether the lengths and sketches of two sides allow a similarity of ``THRESHOLD``."""
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    different = F.lit(0)
+    for k in range(-(-SIGNATURE // 16)):
+        x = F.get(f"{a}.sketch", F.lit(k)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(k)))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        different = different + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * THRESHOLD) & (different <= MOST_DIFFERENT)
+
+
 def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two multisets."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -147,7 +169,13 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"node": batch["node"], "doc_id": batch["doc_id"], "bands": [band_keys(t) for t in batch["text"]]})
+        rows = []
+        for text in batch["text"]:
+            keys, counts = shingles(text)
+            slots = signature(keys, counts) if len(keys) else None
+            rows.append((None, None, 0) if slots is None else (band_keys(slots), sketch(slots), int(counts.sum())))
+        out = pd.DataFrame(rows, columns=["bands", "sketch", "size"])
+        yield pd.concat([batch[["node", "doc_id"]], out], axis=1)
 
 
 def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,47 +190,59 @@ def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _texts_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node``, ``text`` of the nodes, read from one of their rows each: most copies fall away before any shuffle."""
+    owners = nodes.select(F.col("node").alias("of"), "first")
+    own = (F.col("node") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first"))
+    return rows.join(owners, own, "left_semi").select("node", "text").dropDuplicates(["node"])
+
+
+def _similar(pairs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose texts are similar."""
-    pairs = stored(pairs.distinct(), "candidates")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = stored(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "candidate-texts")
+    known = nodes.select("node", "sketch", "size")
+    likely = pairs.distinct().join(known.alias("x"), F.col("a") == F.col("x.node")).join(known.alias("y"), F.col("b") == F.col("y.node"))
+    likely = stored(likely.where(_may_be_similar("x", "y")).select("a", "b"), "candidates")
+    met = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    chosen = stored(_texts_of(rows, nodes.join(met, "node", "left_semi")), "candidate-texts")
     left = chosen.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = chosen.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return stored(pairs.join(left, "a").join(right, "b").mapInPandas(_check, "a long, b long"), "links")
+    return stored(likely.join(left, "a").join(right, "b").mapInPandas(_check, "a long, b long"), "links")
 
 
 def _classified(df: DataFrame) -> DataFrame:
     """One row per document: ``node`` (hash of its text), ``doc_id``, ``has_words`` and ``class``, null without words."""
     rows = df.select(F.xxhash64("text").alias("node"), "doc_id", "text")
-    signed = stored(rows.mapInPandas(_sign, "node long, doc_id long, bands array<long>"), "signatures")
+    signed = rows.mapInPandas(_sign, "node long, doc_id long, bands array<long>, sketch array<long>, size long")
+    signed = stored(signed, "signatures")
     nodes = signed.where("bands is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("first"), *[F.first(c).alias(c) for c in ("bands", "sketch", "size")]
     )
     nodes = stored(nodes, "distinct-texts")
-    # One row of each text is enough; most copies fall away before the shuffle for the check.
-    owners = nodes.select(F.col("node").alias("of"), "first")
-    texts = rows.join(owners, (F.col("node") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
-    texts = texts.select("node", "text")
 
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader != last")
-    shared = stored(members.join(leaders, "bucket").select("bucket", "leader", "node"), "buckets")
-    pairs = shared.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    links = _similar(pairs, texts)
+    filled = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(members.join(filled, "bucket"), "buckets")
+    # The most central text of a group meets most others in most buckets.
+    fame = shared.groupBy("node").agg(F.sum("n").alias("fame"))
+    leaders = shared.join(fame, "node").groupBy("bucket").agg(F.max(F.struct("fame", "node")).alias("best"))
+    leaders = stored(leaders.select("bucket", F.col("best.node").alias("leader")), "leaders")
+    led = shared.join(leaders, "bucket")
+    links = _similar(led.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")), nodes, rows)
 
     classes = connected_components(links)
-    named = shared.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
-    apart = named.groupBy("bucket").agg(
-        F.min("class").alias("least"), F.max("class").alias("most"), F.count(F.lit(1)).alias("n"),
+    named = led.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    apart = named.where("n > 2").groupBy("bucket").agg(
+        F.min("class").alias("least"), F.max("class").alias("most"),
         F.max(F.when(F.col("node") == F.col("leader"), F.col("class"))).alias("main"),
-    ).where("least != most and n > 2").select("bucket", "main")
+    ).where("least != most").select("bucket", "main")
     split = stored(named.join(apart, "bucket").where("node != leader").select("bucket", "node", "class", "main"), "split-buckets")
-    strays = split.where("class != main").select("bucket", F.col("node").alias("a"), F.col("class").alias("class_a"))
-    rest = split.join(strays, "bucket").where(
-        (F.col("class") != F.col("class_a")) & ((F.col("class") == F.col("main")) | (F.col("node") < F.col("a")))
+    split = split.join(nodes.select("node", "sketch", "size"), "node")
+    rest = split.where("class != main").alias("x").join(
+        split.alias("y"),
+        (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") != F.col("y.class"))
+        & ((F.col("y.class") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))) & _may_be_similar("x", "y"),
     )
-    more = _similar(rest.select("a", F.col("node").alias("b")), texts)
+    more = _similar(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), nodes, rows)
     classes = connected_components(links.union(more))
 
     named = signed.select("node", "doc_id", F.col("bands").isNotNull().alias("has_words")).join(classes, "node", "left")
