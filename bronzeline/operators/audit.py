@@ -133,10 +133,10 @@ def _literal_dict_to_json_udf():
             if t is None:
                 return None
             try:
-                value = ast.literal_eval(t)
-            except (ValueError, SyntaxError, MemoryError, RecursionError):
+                value = ast.literal_eval(t.strip())
+                return json.dumps(value) if isinstance(value, dict) else None
+            except (TypeError, ValueError, SyntaxError, MemoryError, RecursionError):
                 return None
-            return json.dumps(value) if isinstance(value, dict) else None
 
         return texts.map(one)
 
@@ -144,7 +144,8 @@ def _literal_dict_to_json_udf():
 
 
 def _is_json_object(text: Column) -> Column:
-    return text.startswith("{\"") & F.from_json(text, _PARAM_SCHEMA).isNotNull()
+    """Whether the whole text parses as JSON and is an object."""
+    return text.rlike(r"^\s*\{") & F.try_parse_json(text).isNotNull()
 
 
 def with_parameters_json(rows: DataFrame, column: str, out: str) -> DataFrame:

@@ -98,14 +98,12 @@ def derive_target_names(objects: DataFrame) -> DataFrame:
 
 
 def parse_options(objects: DataFrame, column: str = "Options") -> DataFrame:
-    """Add ``options`` MAP<STRING,STRING> and ``malformed`` BOOLEAN from ``k=v;k=v`` text.
+    """Add ``options_map`` MAP<STRING,STRING> and ``malformed`` BOOLEAN from ``k=v;k=v`` text.
 
     Empty or NULL text gives a NULL map and ``malformed`` false. Otherwise
     items are split on ';' and then '='; keys and values are trimmed. Any item
     without exactly one '=' (a trailing ';' included) or a repeated key makes
-    the row malformed, with a NULL map. The new columns come last; their names
-    may differ from the text column only in case, so both are built in one
-    ``select``.
+    the row malformed, with a NULL map. The new columns come last.
     """
     text = F.col(column)
     pairs = F.transform(F.split(text, ";"), lambda it: F.split(it, "="))
@@ -117,7 +115,7 @@ def parse_options(objects: DataFrame, column: str = "Options") -> DataFrame:
     as_map = F.map_from_arrays(keys, F.transform(pairs, lambda p: F.trim(p[1])))
     return objects.select(
         *[F.col(c) for c in objects.columns],
-        F.when(~empty & ok, as_map).alias("options"),
+        F.when(~empty & ok, as_map).alias("options_map"),
         F.when(empty, F.lit(False)).otherwise(~ok).alias("malformed"),
     )
 

@@ -39,7 +39,7 @@ def test_parse_options_flags_malformed_text(spark):
         [("a=1; b = 2",), ("",), (None,), ("a=b=c",), ("novalue",), ("a=1;",), ("a=1;a=2",), ("K=V",)],
         "Options STRING",
     )
-    got = [(r["options"], r["malformed"]) for r in catalog.parse_options(df).collect()]
+    got = [(r["options_map"], r["malformed"]) for r in catalog.parse_options(df).collect()]
     assert got == [
         ({"a": "1", "b": "2"}, False), (None, False), (None, False), (None, True), (None, True),
         (None, True), (None, True), ({"K": "V"}, False),
@@ -97,6 +97,20 @@ def test_run_params_accept_json_and_python_literals(spark):
     assert rows[0]["ExecutionParameters"] == rows[1]["ExecutionParameters"]
 
 
+def test_run_params_accept_any_spacing_and_quotes(spark):
+    # Parameter texts made up for the test.
+    texts = [
+        '{ "varSourceSystem": "ERP",\n "varTable": "t", "varQuery": null, "varMasterLogId": 7 }',
+        '{"varSourceSystem": "ERP", "varTable": "t", "varQuery": None, "varMasterLogId": 7}',
+        " {'varSourceSystem': 'ERP', 'varTable': 't', 'varQuery': None, 'varMasterLogId': 7}",
+        "{'varSourceSystem': b'ERP'}",
+        "no dict",
+    ]
+    events = spark.createDataFrame([event(i, "param_insert", i, params=t, target="t") for i, t in enumerate(texts)], EVENT_SCHEMA)
+    got = [tuple(r)[4:] for r in audit.record_run_params(events).orderBy("Log_ID").collect()]
+    assert got == [("ERP", "t", None, 7)] * 3 + [(None, None, None, None)] * 2
+
+
 def test_classify_outcome_is_case_sensitive(spark):
     rows = [
         (1, "log_update", "NB_load_step", "Failed with Error"), (2, "log_update", "NB_load_step", "errorDescription"),
