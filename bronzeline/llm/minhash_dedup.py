@@ -16,12 +16,13 @@ pair at the threshold misses all ``BANDS`` bands once in about 60,000.
 
 *Checking.* First every candidate is compared with the leader of its bucket, the
 text that shares most buckets with most others, and linked texts are merged.
-Then what lies in one bucket but not yet in one class is compared with all the
-rest of the bucket, so no link between different classes is lost, while a bucket
-of many copies costs one comparison for each copy. A sketch of four bits for
-each slot and the texts' lengths rule out most candidates before their words
-are read; the join condition of the second step reads them, so that only links
-leave the join, however large the bucket.
+Two texts of one leader that are still in different classes can only be linked
+if they share one of their first shingles, in an order that puts shingles
+foreign to the leader first: more than a fifth of a text can't be missing from
+its partner. Edited copies of one text differ in just those, so a large group
+yields few such pairs, and no link between different classes is lost. A sketch
+of four bits for each slot and the texts' lengths rule out most pairs before
+their words are read.
 
 Equal texts are one node of the graph from the start. Each text is known by its
 64-bit hash. Texts without words link with nothing, not even with each other;
@@ -178,35 +179,61 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([batch[["node", "doc_id"]], out], axis=1)
 
 
-def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _told_apart(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A multiset as a sorted set: a shingle that occurs n times becomes n different ones."""
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.sort(mixed(np.repeat(keys, counts) + _U(0x9E3779B97F4A7C15) * nth.astype(np.uint64)))
+
+
+def first_shingles(text: tuple[np.ndarray, np.ndarray], leader: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Shingles of which a similar text has at least one among its own: those foreign to the leader come first."""
+    own, known = _told_apart(*text), _told_apart(*leader)
+    shared = np.isin(own, known, assume_unique=True)
+    most = len(own) - int(np.ceil(THRESHOLD * len(own) - 1e-6)) + 1
+    return np.concatenate([own[~shared], own[shared]])[:most]
+
+
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     last, known = None, None  # rows come sorted by one side of the join, so its shingles are often at hand
     for batch in batches:
-        links = []
-        for a, b, text_a, text_b in batch[["a", "b", "text_a", "text_b"]].itertuples(index=False, name=None):
+        rows = []
+        for a, b, crowded, text_a, text_b in batch[["a", "b", "crowded", "text_a", "text_b"]].itertuples(index=False, name=None):
             if b != last:
                 last, known = b, shingles(text_b)
-            if overlap(shingles(text_a), known) >= THRESHOLD:
-                links.append((a, b))
-        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
+            own = shingles(text_a)
+            first = first_shingles(own, known).view(np.int64) if crowded else None
+            rows.append((a, b, overlap(own, known) >= THRESHOLD, int(own[1].sum()), first))
+        yield pd.DataFrame(rows, columns=["a", "b", "linked", "size", "first"])
 
-def _texts_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node``, ``text`` of the nodes, read from one of their rows each: most copies fall away before any shuffle."""
-    owners = nodes.select(F.col("node").alias("of"), "first")
-    own = (F.col("node") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first"))
-    return rows.join(owners, own, "left_semi").select("node", "text").dropDuplicates(["node"])
 
-
-def _similar(pairs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes whose texts are similar."""
+def _compared(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` with ``linked``; ``crowded`` ones are all there, with the ``size`` and ``first`` shingles of ``a``."""
     known = nodes.select("node", "sketch", "size")
-    likely = pairs.distinct().join(known.alias("x"), F.col("a") == F.col("x.node")).join(known.alias("y"), F.col("b") == F.col("y.node"))
-    likely = stored(likely.where(_may_be_similar("x", "y")).select("a", "b"), "candidates")
-    met = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = stored(_texts_of(rows, nodes.join(met, "node", "left_semi")), "candidate-texts")
-    left = chosen.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    right = chosen.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return stored(likely.join(left, "a").join(right, "b").mapInPandas(_check, "a long, b long"), "links")
+    likely = pairs.join(known.alias("x"), F.col("a") == F.col("x.node")).join(known.alias("y"), F.col("b") == F.col("y.node"))
+    likely = stored(likely.where(F.col("crowded") | _may_be_similar("x", "y")).select("a", "b", "crowded"), "candidates")
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+    schema = "a long, b long, linked boolean, size long, first array<long>"
+    return stored(likely.join(left, "a").join(right, "b").mapInPandas(_compare, schema), "compared")
+
+
+def _pairs_apart(compared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of texts under one leader, in different classes, that share a first shingle early enough to be similar."""
+    of = lambda c: classes.select(F.col("node").alias(c), F.col("component").alias(f"class_{c}"))
+    led = compared.where("first is not null").join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        "a", "b", "size", "first", F.coalesce("class_a", "a").alias("class"), F.coalesce("class_b", "b").alias("main")
+    )
+    led = stored(led, "led")
+    split = led.where("class != main").select("b").distinct()
+    led = led.join(split, "b", "left_semi").select("a", "b", "size", "class", "main", F.posexplode("first").alias("place", "shingle"))
+    x, y = led.where("class != main").alias("x"), led.alias("y")
+    common = (F.col("x.size") + F.col("y.size")) * (THRESHOLD / (1 + THRESHOLD)) - 1e-6  # shingles that a similar pair shares
+    return x.join(
+        y,
+        (F.col("x.b") == F.col("y.b")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class"))
+        & ((F.col("y.class") == F.col("y.main")) | (F.col("x.a") < F.col("y.a")))
+        & (F.col("x.place") + common <= F.col("x.size")) & (F.col("y.place") + common <= F.col("y.size")),
+    ).select(F.col("x.a").alias("a"), F.col("y.a").alias("b"), F.lit(False).alias("crowded")).distinct()
 
 
 def _classified(df: DataFrame) -> DataFrame:
@@ -225,25 +252,18 @@ def _classified(df: DataFrame) -> DataFrame:
     # The most central text of a group meets most others in most buckets.
     fame = shared.groupBy("node").agg(F.sum("n").alias("fame"))
     leaders = shared.join(fame, "node").groupBy("bucket").agg(F.max(F.struct("fame", "node")).alias("best"))
-    leaders = stored(leaders.select("bucket", F.col("best.node").alias("leader")), "leaders")
-    led = shared.join(leaders, "bucket")
-    links = _similar(led.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")), nodes, rows)
-
-    classes = connected_components(links)
-    named = led.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
-    apart = named.where("n > 2").groupBy("bucket").agg(
-        F.min("class").alias("least"), F.max("class").alias("most"),
-        F.max(F.when(F.col("node") == F.col("leader"), F.col("class"))).alias("main"),
-    ).where("least != most").select("bucket", "main")
-    split = stored(named.join(apart, "bucket").where("node != leader").select("bucket", "node", "class", "main"), "split-buckets")
-    split = split.join(nodes.select("node", "sketch", "size"), "node")
-    rest = split.where("class != main").alias("x").join(
-        split.alias("y"),
-        (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.class") != F.col("y.class"))
-        & ((F.col("y.class") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))) & _may_be_similar("x", "y"),
-    )
-    more = _similar(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), nodes, rows)
-    classes = connected_components(links.union(more))
+    led = shared.join(leaders.select("bucket", F.col("best.node").alias("leader")), "bucket").where("node != leader")
+    pairs = led.groupBy(F.col("node").alias("a"), F.col("leader").alias("b")).agg(F.max(F.col("n") > 2).alias("crowded"))
+
+    # Texts are read from one of their rows each, so most copies fall away before the shuffle.
+    owners = nodes.join(shared.select("node").distinct(), "node", "left_semi").select(F.col("node").alias("of"), "first")
+    own = (F.col("node") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first"))
+    texts = stored(rows.join(owners, own, "left_semi").select("node", "text").dropDuplicates(["node"]), "candidate-texts")
+
+    compared = _compared(pairs, nodes, texts)
+    links = compared.where("linked").select("a", "b")
+    more = _compared(_pairs_apart(compared, connected_components(links)), nodes, texts)
+    classes = connected_components(links.union(more.where("linked").select("a", "b")))
 
     named = signed.select("node", "doc_id", F.col("bands").isNotNull().alias("has_words")).join(classes, "node", "left")
     return named.select("node", "doc_id", "has_words", F.when(F.col("has_words"), F.coalesce("component", "node")).alias("class"))

@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from bronzeline.llm.minhash_dedup import drop_near_duplicates, near_duplicate_classes, overlap, shingles, signature
+from bronzeline.llm.minhash_dedup import drop_near_duplicates, first_shingles, near_duplicate_classes, overlap, shingles, signature
 
 
 def _similarity(a: str, b: str) -> float:
@@ -84,3 +84,31 @@ def test_an_id_on_two_texts_keeps_one_row_of_each_class(spark):
     rows = spark.createDataFrame([(1, one), (5, one), (5, two), (7, two), (None, two)], "doc_id long, text string")
     kept = drop_near_duplicates(rows).collect()
     assert sorted((r["doc_id"], r["text"]) for r in kept) == [(1, one), (5, two)]
+
+
+def test_first_shingles_of_similar_texts_meet():
+    rng = random.Random(5)
+    for _ in range(300):
+        leader, a = ([f"w{rng.randrange(40)}" for _ in range(rng.randrange(5, 120))] for _ in range(2))
+        a = (leader if rng.random() < 0.7 else a)[: rng.randrange(5, 120)] * rng.randrange(1, 3)
+        b = list(a)
+        for _ in range(rng.randrange(3)):
+            b[rng.randrange(len(b))] = "other"
+        x, y, known = (shingles(" ".join(words)) for words in (a, b, leader))
+        if overlap(x, y) >= 0.8:
+            assert set(first_shingles(x, known).tolist()) & set(first_shingles(y, known).tolist())
+
+
+def test_links_outside_the_main_class_of_a_large_group(spark):
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    texts = {}
+    for i in range(120):
+        copy = list(base)
+        for _ in range(rng.choice((1, 2, 3, 5, 6))):  # the last two are mostly just below the threshold
+            copy[rng.randrange(150)] = f"x{rng.randrange(10**6)}"
+        texts[2 * i] = " ".join(copy)
+        if i % 5 == 0:
+            texts[2 * i + 1] = " ".join(copy[:-1])
+    got = near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == _expected(texts)
