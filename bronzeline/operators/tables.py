@@ -8,6 +8,8 @@ folder that the caller names. A job never overwrites a folder it reads.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -348,9 +350,9 @@ def compact_table(
     Rows are unchanged (the multiset of rows is kept); ``src`` is left alone and
     ``dst == src`` is refused. The file count comes from the input's bytes,
     summed by a Spark job over the file listing. Partitioned tables keep their
-    partition columns and folders; within each partition value the rows are
-    spread by a hash of the whole row, so a large partition value does not
-    end up in one task. A table with no stored files is left as it is
+    partition columns and folders; a partition value of several times
+    ``target_bytes`` is spread over as many tasks by a hash of the whole row,
+    but never over more files than it had. A table with no stored files is left as it is
     (``written`` is false).
     """
     if qualified(spark, src) == qualified(spark, dst):
@@ -367,8 +369,16 @@ def compact_table(
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if partition_by:
-        spread = F.pmod(F.xxhash64(*[quoted(c) for c in df.columns]), F.lit(n))
-        out = observed.repartition(n, *[F.col(c) for c in partition_by], spread)
+        parts = [quoted(c) for c in partition_by]
+        file = F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_size").alias("__size")
+        files = df.select(*parts, *file).groupBy(*parts, "__file").agg(F.first("__size").alias("__size"))
+        sizes = files.groupBy(*[c.alias(f"__part_{i}") for i, c in enumerate(parts)]).agg(
+            F.least(F.count(F.lit(1)), F.ceil(F.sum("__size") / target_bytes)).alias("__files")
+        )
+        same = reduce(and_, [c.eqNullSafe(F.col(f"__part_{i}")) for i, c in enumerate(parts)])
+        spread = F.pmod(F.xxhash64(*[quoted(c) for c in df.columns]), F.col("__files"))
+        out = observed.join(sizes, same).withColumn("__spread", spread)
+        out = out.repartition(n, *parts, "__spread").select(*[quoted(c) for c in df.columns])
         out.write.partitionBy(*partition_by).mode("errorifexists").parquet(dst)
     else:
         observed.repartition(n).write.mode("errorifexists").parquet(dst)

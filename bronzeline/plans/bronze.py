@@ -23,7 +23,7 @@ from bronzeline.operators.tables import (
     check_columns_subset,
     overwrite_table,
 )
-from bronzeline.plans.zones import BUSINESS_ZONE, Zones, table_path
+from bronzeline.plans.zones import BUSINESS_ZONE, Zones, landing_folder, table_path
 from bronzeline.sources.files import read_parquet_merged
 from bronzeline.workspace import has_data_files, instant
 
@@ -229,7 +229,7 @@ def load_file_drop(
     """Load a file-drop object: every ``<prefix>*.txt`` below ``drop_root``, merged, into Bronze.
 
     Fails with ``NoInputFiles`` when no file matches. The merged rows are
-    landed as Parquet, then loaded as text with lineage; row numbers follow
+    landed as Parquet in a folder of their own, then loaded as text with lineage; row numbers follow
     (file path, position in file).
     """
     from bronzeline.sources.files import read_file_drop
@@ -238,8 +238,8 @@ def load_file_drop(
     if not has_data_files(spark, drop_root) or file_stats(spark, drop_root, f"{prefix}*.txt").limit(1).count() == 0:
         raise NoInputFiles(f"no {prefix}*.txt files below {drop_root}")
     merged = read_file_drop(spark, drop_root, prefix)
-    landed = f"{root.rstrip('/')}/Files/Landing/{system}/{table}"
-    merged.write.mode("errorifexists").parquet(landed)
+    landed = landing_folder(root, system, table)
+    merged.write.parquet(landed)
     staged = spark.read.parquet(landed)
     if staged.limit(1).count() == 0:
         raise NoInputFiles(f"no {prefix}*.txt rows below {drop_root}")

@@ -22,7 +22,7 @@ from bronzeline.operators import audit, catalog
 from bronzeline.operators.nested import QUERY
 from bronzeline.plans import api as api_plans
 from bronzeline.plans.control import load_plan, next_master_id
-from bronzeline.plans.zones import table_path
+from bronzeline.plans.zones import landing_folder, table_path
 from bronzeline.workspace import instant, read_table, scratch_path
 
 DEFAULT_AS_OF = _dt.datetime(2024, 12, 31, 13, 5, tzinfo=_dt.timezone.utc)
@@ -53,8 +53,7 @@ def api_loader(spark: SparkSession, data_dir: str, objects: DataFrame, root: str
     planned_pages = pages.join(names, "object_name", "left_semi")
     markers = read_table(spark, data_dir, "load_marker")
     records = api_plans.new_query_records(spark, planned_pages, markers)
-    landing = f"{root.rstrip('/')}/Files/Landing/CRM"
-    records.write.mode("append").partitionBy("object_name").parquet(landing)
+    records.write.partitionBy("object_name").parquet(landing_folder(root, api_plans.SYSTEM, "records"))
     landed = records.groupBy("object_name").agg(F.count(F.lit(1)).alias("rows"))
     failed = api_plans.failed_chains(planned_pages).select("object_name").distinct().withColumn("failed", F.lit(True))
     seen = planned_pages.select("object_name").distinct().withColumn("seen", F.lit(True))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
+from bronzeline.operators import nested
 from bronzeline.plans import api, bronze, control, relational
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -43,3 +47,28 @@ def test_incremental_filter_and_pruning_reach_the_scan(spark, sf0001):
     plan = physical(bronze.landed_since_last_run(spark, sf0001))
     assert "PushedFilters: [IsNotNull(landed_at), GreaterThan(landed_at" in plan
     assert "ReadSchema: struct<Id:string,landing_file:string,landing_row:int,landed_at:timestamp>" in plan
+
+
+def test_loads_into_one_lakehouse_add_only_their_own_rows(spark, sf0001, scratch):
+    pages = spark.read.parquet(f"{sf0001}/api_page.parquet")
+    # The stored page lists no values; this one is made up for the test.
+    value = '"customValue": [{"valueName": "a", "label": "A", "isActive": true, "default": false}]'
+    pages = pages.withColumn("body", F.replace("body", F.lit('"customValue": []'), F.lit(value)))
+    markers = spark.read.parquet(f"{sf0001}/load_marker.parquet")
+    spark.createDataFrame([("1", "a"), ("2", "b")], "id STRING, name STRING").coalesce(1).write.option("header", "true").option(
+        "sep", "|").csv(f"{scratch}/drops")
+    for part in Path(scratch, "drops").glob("part-*.csv"):
+        part.rename(part.with_name("account_1.txt"))
+    value_sets, drops = [], []
+    for _ in range(3):
+        api.ingest_api_records(spark, pages, markers, f"{scratch}/lake", relational.DEFAULT_AS_OF)
+        loaded = api.ingest_value_sets(spark, pages, f"{scratch}/lake", relational.DEFAULT_AS_OF)
+        value_sets.append(spark.read.parquet(loaded["bronze_path"]).count())
+        loaded = bronze.load_file_drop(
+            spark, f"{scratch}/drops", "account", f"{scratch}/lake", "DOCS", "account", "DOCS/account", relational.DEFAULT_AS_OF
+        )
+        drops.append(spark.read.parquet(loaded["bronze_path"]).count())
+    one = nested.explode_value_set(pages).count()
+    assert one > 0
+    assert value_sets == [one, 2 * one, 3 * one]
+    assert drops == [2, 4, 6]

@@ -119,6 +119,19 @@ def test_compaction_keeps_rows_and_refuses_same_location(spark, scratch):
     assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0
 
 
+def test_compaction_to_small_files_never_adds_files_and_splits_large_partitions(spark, scratch):
+    src = f"{scratch}/many"
+    df = spark.range(20000).select("id", F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 7 > 0, F.col("id") % 20).alias("p"))
+    df.repartition(6).where("p = 0").write.partitionBy("p").parquet(src)
+    df.where("p is null or p != 0").coalesce(1).write.mode("append").partitionBy("p").parquet(src)
+    stats = compact_location(spark, src, f"{scratch}/fewer", ["p"], target_bytes=10_000)
+    assert stats["rows_before"] == stats["rows_after"] == 20000
+    assert stats["files_after"] <= stats["files_before"]
+    got = spark.read.parquet(f"{scratch}/fewer").select("id", "p")
+    assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0
+    assert got.where("p = 0").select(F.input_file_name()).distinct().count() > 1
+
+
 def test_load_or_quarantine_checks_names_first(spark, scratch):
     # Staged batches made up for the test; the second brings a column the table lacks.
     bronze, good, bad = f"{scratch}/bronze", f"{scratch}/good", f"{scratch}/bad"
