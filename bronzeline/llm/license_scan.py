@@ -65,7 +65,7 @@ TEMPLATES = {
     "mpl-2": (
         "this source code form is subject to the terms of the mozilla public license v [ersion] 2 0",
     ),
-    "all-rights-reserved": ("copyright [c] {8} all rights reserved",),
+    "all-rights-reserved": ("copyright [c] {8} all rights reserved", "all rights reserved"),
 }
 
 _OTHERS = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in range(256))

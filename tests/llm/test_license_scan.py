@@ -46,6 +46,10 @@ def test_optional_and_replaceable_wording(spark):
     ) == ["all-rights-reserved", "", "cc-by-nc", "cc-by", "apache-2"]
 
 
+def test_a_notice_without_its_owner_is_found(spark):
+    assert _labels(spark, "The ships came in.\nAll rights reserved.\nThe harbour closed.", "All rights are reserved.") == ["all-rights-reserved", ""]
+
+
 def test_one_changed_mandatory_word_fails(spark):
     notice = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
     assert _labels(spark, notice, notice.replace("binary", "other")) == ["bsd", ""]
