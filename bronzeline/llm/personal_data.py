@@ -2,10 +2,12 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 What they miss is often the same data written once more in another way: without
-its plus sign, with a typing error, or cut off. So every string with a digit or
-an at sign becomes a node of a random field. Its own look and the word before
-it speak for a label; *chain* edges join neighbours, and *skip* edges join
-strings that repeat or nearly repeat each other anywhere in the text. Loopy
+its plus sign, with a typing error, or cut off. So every find and every other
+string with a digit or an at sign becomes a node of a random field; groups of
+digits that stand together are one node. Its own look and the word before it
+speak for a label; *chain* edges join neighbours, and *skip* edges join strings
+that repeat each other anywhere in the text, by their characters or by their
+digits alone, with at most one typing error. Loopy
 message passing lets them agree. A string that the patterns left alone is
 reported when its probability reaches ``CERTAIN``.
 
@@ -13,8 +15,8 @@ The field's weights are learnt by pseudo-likelihood from the patterns' own
 finds in a bounded sample of ``FIT_TEXTS`` texts.
 
 Each whole text is searched in the task that reads it, without a shuffle. The
-patterns never scan a run of characters twice, and a string has at most two
-skip edges for each way to compare it, so a long text costs time in proportion
+patterns never scan a run of characters twice, and a string has a bounded number of
+skip edges, so a long text costs time in proportion
 to its length.
 
 Null and empty texts hold nothing. Repeated rows get equal results.
@@ -37,6 +39,10 @@ KINDS = ("email", "ip", "card", "phone")
 FIT_TEXTS = 20_000
 CERTAIN = 0.95
 ROUNDS = 8
+#: As many digits are a number by themselves; fewer may go on in the next group.
+WHOLE = 9
+#: Longer strings are compared by their ends.
+LONG = 64
 
 Span = tuple[int, int, int]  # start, end, place in KINDS
 
@@ -46,6 +52,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:\x20?[0-9]|-[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[^0-9]+")
+_WORD = re.compile(r"\S+")
+_MARKED = re.compile(r"[0-9@]")
+_LETTER = re.compile(r"\w")
+_GROUP = re.compile(r"[^\w@]*+[0-9](?:[().0-9/-]*[0-9])?[^\w@]*+")
+_GLUE = re.compile(r"[()./-]+")
+_EDGES = ".,;:!?\"'()[]{}<>*#$%&|"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -83,66 +95,107 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
-class Field:
-    """The strings of one text that may be personal data, with their features and edges."""
-
-    def __init__(self, text: str) -> None:
-        self.spans, self.features = [], []
-        before, chain, seen, skips = "", [], {}, []
-        last = -9
-        for order, m in enumerate(re.finditer(r"\S+", text)):
+def _strings(text: str, found: list[Span]) -> Iterator[list]:
+    """Start, end, label and word before of every find, and of every other string with a digit or an at sign.
+
+    Finds that overlap are one string, with the first one's label (1 + kind);
+    other strings have label 0. Groups of digits beside each other are one
+    string as long as they can be one number.
+    """
+    whole: list[list[int]] = []
+    for start, end, kind in found:
+        if whole and start < whole[-1][1]:
+            whole[-1][1] = max(end, whole[-1][1])
+        else:
+            whole.append([start, end, kind + 1])
+    at, before = 0, ""
+    for start, end, label in (*whole, (len(text), len(text), 0)):
+        number, digits = None, 0  # the number that the next group may go on with
+        for m in _WORD.finditer(text, at, start):
             word = m[0]
-            if "@" not in word and not any(c in word for c in "0123456789"):
-                before = word
-                continue
-            bare = word.strip(".,;:!?\"'()[]{}<>*#$%&|")
-            start = m.start() + word.find(bare)
-            node = len(self.spans)
-            self.spans.append((start, start + len(bare)))
-            self.features.append(_looks(bare, before))
-            if order - last == 1:
+            if _MARKED.search(word):
+                low, high = m.start() + len(word) - len(word.lstrip(_EDGES)), m.start() + len(word.rstrip(_EDGES))
+                more = len(_DIGITS.sub("", word)) if _GROUP.fullmatch(word) else 99
+                if number and more < WHOLE and digits + more <= 19 and (word[0] != "(" or digits <= 3) and "\n" not in text[number[1] : low]:
+                    number[1], digits = high, digits + more
+                else:
+                    if number:
+                        yield number
+                    number, digits = [low, high, 0, before], more
+                if more >= WHOLE or word[-1] in ".,;:!?":
+                    yield number
+                    number = None
+            elif number and not _GLUE.fullmatch(word):
+                yield number
+                number = None
+            before = word
+        if number:
+            yield number
+        if label:
+            yield [start, end, label, before]
+            before = text[start:end]
+        at = end
+
+
+class Field:
+    """The strings of one text that may be personal data, with their labels by the patterns, features and edges."""
+
+    def __init__(self, text: str, found: list[Span]) -> None:
+        self.spans, self.features, labels = [], [], []
+        chain, seen, skips = [], {}, set()
+        last = None
+        for node, (start, end, label, before) in enumerate(_strings(text, found)):
+            if text[start - 1 : start] == "(" and text.count(")", start, end) > text.count("(", start, end):
+                start -= 1
+            word = text[start:end]
+            self.spans.append((start, end))
+            self.features.append(_looks(word, before))
+            labels.append(label)
+            if last is not None and not _LETTER.search(text, last, start):
                 chain.append((node - 1, node))
-            last = order
-            for key in _names(bare):
-                if key in seen:
-                    skips.append((seen[key], node))
+            last = end
+            for key in _names(word):
+                if key in seen and seen[key] != node:
+                    skips.add((seen[key], node))
                 seen[key] = node
-            before = word
+        self.labels = np.array(labels, np.int64)
         self.chain = np.array(chain, np.int64).reshape(-1, 2)
-        self.skips = np.array(sorted(set(skips)), np.int64).reshape(-1, 2)
-
-    def labels(self, spans: list[Span]) -> np.ndarray:
-        """1 + kind of the pattern's find that covers each string, else 0."""
-        found = np.zeros(len(self.spans), np.int64)
-        starts = np.array([s for s, _ in self.spans])
-        ends = np.array([e for _, e in self.spans])
-        for start, end, kind in spans:
-            low, high = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end, "left")
-            found[low:high] = np.where(found[low:high] == 0, kind + 1, found[low:high])
-        return found
+        self.skips = np.array(sorted(skips), np.int64).reshape(-1, 2)
 
 
 def _looks(word: str, before: str) -> np.ndarray:
-    digits = sum(map(str.isdigit, word))
+    """A leading plus sign isn't among them: the patterns ask for it, so numbers without it would never be believed."""
+    digits = len(_DIGITS.sub("", word))
     letters = sum(map(str.isalpha, word))
     return np.array([
-        1, digits > 0, digits >= 3, digits >= 7, digits >= 9, digits >= 12, digits > 19, letters > 0, letters > 3,
-        "@" in word, word.count(".") == 1, word.count(".") == 3, "-" in word, word[:1] == "+", len(word) > 30,
+        1, digits > 0, digits >= 3, digits >= 7, digits >= 9, digits >= 12, digits > 15, digits > 19, letters > 0, letters > 3,
+        "@" in word, word.count(".") == 1, word.count(".") == 3, "-" in word, word.count(" ") > 4, len(word) > 30,
         before[-1:] in tuple("=:"), before[:1].isupper(),
     ], float)
 
 
-LOOKS = 17
+LOOKS = 18
+
+
+def _near(word: str) -> Iterator[str]:
+    """The word, and the word without each of its characters: words that differ by one typing error share one of these."""
+    yield word
+    for i in range(len(word)):
+        yield word[:i] + word[i + 1 :]
 
 
 def _names(word: str) -> Iterator[str]:
-    """What a string shares with others that repeat it: its lower case, or its digits when there are many."""
-    if len(word) >= 6:
-        yield word.lower()
+    """What a string shares with others that repeat it, also in another notation, cut off in front or with a typing error."""
     digits = _DIGITS.sub("", word)
-    if len(digits) >= 9:
-        yield digits
-        yield "-" + digits[-9:]
+    if len(word) > LONG:  # one error leaves one end as it is
+        yield "<" + word[: LONG // 2].lower()
+        yield ">" + word[-LONG // 2 :].lower()
+    elif len(word) >= 6 and (len(digits) < WHOLE or any(map(str.isalpha, word))):
+        yield from _near(word.lower())
+    if len(digits) >= 7:
+        yield "#" + digits[-7:]
+    if len(digits) >= WHOLE:
+        yield from ("-" + key for key in _near(digits[-WHOLE:]))
 
 
 class SkipChain:
@@ -153,9 +206,9 @@ class SkipChain:
         self.looks, self.bonds = np.zeros((LOOKS, n)), np.zeros(2)
         rows, near, truth = [], [], []
         for text in texts:
-            field = Field(text)
+            field = Field(text, pattern_spans(text))
             if field.spans:
-                known = np.eye(n)[field.labels(pattern_spans(text))]
+                known = np.eye(n)[field.labels]
                 votes = np.zeros((2, *known.shape))
                 for edges, sums in zip((field.chain, field.skips), votes):
                     for a, b in ((0, 1), (1, 0)):
@@ -163,6 +216,12 @@ class SkipChain:
                 rows.append(np.array(field.features))
                 near.append(votes)
                 truth.append(known)
+                numbers = [i for i, k in enumerate(field.labels) if k and KINDS[k - 1] in ("card", "phone")]
+                for between in ("", "-") if numbers else ():  # numbers are learnt in other notations too
+                    groups = [re.findall(".{1,4}", _DIGITS.sub("", text[slice(*field.spans[i])])) for i in numbers]
+                    rows.append(np.array([_looks(between.join(g), "") for g in groups]))
+                    near.append(np.zeros((2, len(numbers), n)))
+                    truth.append(known[numbers])
         if not rows:
             return
         x, votes, y = np.concatenate(rows), np.concatenate(near, axis=1), np.concatenate(truth)
@@ -176,9 +235,9 @@ class SkipChain:
             bond_squares += slope**2
             self.bonds = np.maximum(self.bonds + rate * slope / np.sqrt(bond_squares), 0)
 
-    def probabilities(self, field: Field, labels: np.ndarray) -> np.ndarray:
-        """Loopy message passing; strings that a pattern covers keep its label."""
-        own = np.array(field.features) @ self.looks
+    def probabilities(self, field: Field) -> np.ndarray:
+        """Loopy message passing; strings that a pattern found keep its label."""
+        own, labels = np.array(field.features) @ self.looks, field.labels
         fixed = labels > 0
         own[fixed] = -30.0
         own[fixed, labels[fixed]] = 0.0
@@ -202,16 +261,15 @@ class SkipChain:
 
     def more_spans(self, text: str, base: list[Span]) -> list[Span]:
         """Strings that the patterns left alone and the field is certain of."""
-        field = Field(text)
+        field = Field(text, base)
         if not len(field.skips):
             return []  # without a repetition the field has nothing to add to the patterns
-        labels = field.labels(base)
-        found = self.probabilities(field, labels)
+        found = self.probabilities(field)
         linked = np.unique(field.skips)
         best = found.argmax(axis=1)
         return [
             (*field.spans[i], int(best[i]) - 1)
-            for i in linked if labels[i] == 0 and best[i] > 0 and found[i, best[i]] >= CERTAIN
+            for i in linked if field.labels[i] == 0 and best[i] > 0 and found[i, best[i]] >= CERTAIN
         ]
 
 

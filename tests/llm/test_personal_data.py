@@ -68,6 +68,27 @@ def test_a_repeated_number_is_found_without_its_plus_sign():
     assert "1987" not in {text[a:b] for a, b, _ in spans}
 
 
+def _phone_texts() -> list[str]:
+    """Made-up texts to learn from: phone numbers, addresses, cards and harmless numbers."""
+    return [
+        f"call Ann at +1 (286) 555-{i:04d} or write to ann{i}@mail.example then pay with 4111 1111 1111 1111 "
+        f"and in {i + 1500} we sold {i} ships so call +1 (286) 555-{i:04d} or ann{i}@mail.example again in {i + 1500}"
+        for i in range(300)
+    ]
+
+
+def test_numbers_are_linked_across_notations_and_typing_errors():
+    model = SkipChain(_phone_texts())
+    for known, again in {
+        "+1 (286) 555-5136": ["286-555-5136", "12865555136", "(286) 555-5136", "286 555 5136", "(286) 555-5163"],
+        "4111 1111 1111 1111": ["4111 1111 1171 1111", "4111-1111-1111-1112"],
+        "bo.lee@mail.example": ["bo.lee@mial.example", "bo.lee@mailexample"],
+    }.items():
+        for other in again:
+            text = f"the office has {known} today but the old sign says {other} still"
+            assert {text[a:b] for a, b, _ in find_spans(text, model)[1]} == {known, other}
+
+
 def test_redaction_covers_overlaps():
     assert redact("ab1234cd", [(2, 4, 1), (3, 6, 2)]) == "ab<IP>cd"
 
