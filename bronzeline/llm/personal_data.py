@@ -262,14 +262,13 @@ class SkipChain:
     def more_spans(self, text: str, base: list[Span]) -> list[Span]:
         """Strings that the patterns left alone and the field is certain of."""
         field = Field(text, base)
-        if not len(field.skips):
-            return []  # without a repetition the field has nothing to add to the patterns
+        if not field.spans:
+            return []
         found = self.probabilities(field)
-        linked = np.unique(field.skips)
         best = found.argmax(axis=1)
         return [
             (*field.spans[i], int(best[i]) - 1)
-            for i in linked if field.labels[i] == 0 and best[i] > 0 and found[i, best[i]] >= CERTAIN
+            for i in range(len(best)) if field.labels[i] == 0 and best[i] > 0 and found[i, best[i]] >= CERTAIN
         ]
 
 
@@ -291,7 +290,7 @@ def find_spans(text: str | None, model: SkipChain) -> tuple[list[Span], list[Spa
     """The patterns' finds, and all finds, by start and kind."""
     text = text or ""
     base = pattern_spans(text)
-    if not base:
+    if not _MARKED.search(text):
         return base, base
     return base, sorted(base + model.more_spans(text, base), key=lambda s: (s[0], s[2]))
 

@@ -89,6 +89,12 @@ def test_numbers_are_linked_across_notations_and_typing_errors():
             assert {text[a:b] for a, b, _ in find_spans(text, model)[1]} == {known, other}
 
 
+def test_data_in_forms_that_the_patterns_miss_is_found_alone():
+    text = "the office has (286) 555-5136 since 1987 and sold 40 ships"
+    base, spans = find_spans(text, SkipChain(_phone_texts()))
+    assert not base and [(text[a:b], KINDS[k]) for a, b, k in spans] == [("(286) 555-5136", "phone")]
+
+
 def test_redaction_covers_overlaps():
     assert redact("ab1234cd", [(2, 4, 1), (3, 6, 2)]) == "ab<IP>cd"
 
