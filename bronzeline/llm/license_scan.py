@@ -31,12 +31,48 @@ PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 
-#: Notices and opening clauses of licences, with markup.
+_BSD_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted "
+    "provided that the following conditions are met "
+    "[1] [a] redistributions of source code must retain the above copyright notice this list of conditions "
+    "and the following disclaimer "
+    "[2] [b] redistributions in binary form must reproduce the above copyright notice this list of conditions "
+    "and the following disclaimer in the documentation and or other materials provided with the distribution "
+)
+_BSD_ADVERTISING = (
+    "[3] [c] all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement [s] this product includes software developed by {20} "
+)
+_BSD_NAMES = tuple(
+    f"[3] [4] [c] [d] {names} be used to endorse or promote products derived from this software "
+    "without specific prior written permission "
+    for names in ("neither the name [s] of {25} may", "the name [s] of {25} may not")
+)
+_BSD_DISCLAIMER = (
+    "this software is provided by {20} as is and any express or implied warranties including but not limited to "
+    "the implied warranties of merchantability and fitness for a particular purpose are disclaimed "
+    "in no event shall {20} be liable for any direct indirect incidental special exemplary or consequential damages "
+    "including but not limited to procurement of substitute goods or services loss of use data or profits "
+    "or business interruption however caused and on any theory of liability whether in contract strict liability "
+    "or tort including negligence or otherwise arising in any way out of the use of this software "
+    "even if advised of the possibility of such damage"
+)
+
+#: Notices of licences, and the whole wording of short licences, with markup.
 TEMPLATES = {
     "mit": (
         "[released] [licensed] under the [terms of the] mit license",
         "permission is hereby granted free of charge to any person obtaining a copy of this software "
-        "and associated documentation files the software to deal in the software without restriction",
+        "and associated documentation files the software to deal in the software without restriction "
+        "including without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+        "copies of the software and to permit persons to whom the software is furnished to do so "
+        "subject to the following conditions the above copyright notice and this permission notice "
+        "[including the next paragraph] shall be included in all copies or substantial portions of the software "
+        "the software is provided as is without warranty of any kind express or implied including but not limited to "
+        "the warranties of merchantability fitness for a particular purpose and noninfringement "
+        "in no event shall {20} be liable for any claim damages or other liability whether in an action of contract "
+        "tort or otherwise arising from out of or in connection with the software or the use or other dealings "
+        "in the software",
     ),
     "apache-2": ("licensed under the apache license version 2 [0] [the license]",),
     "cc-by-nc": (
@@ -54,13 +90,17 @@ TEMPLATES = {
         "under the terms of the gnu general public license as published by the free software foundation "
         "[either] version 3",
     ),
-    "bsd": (
-        "redistribution and use in source and binary forms with or without modification are permitted "
-        "provided that the following conditions are met",
-    ),
+    "bsd-2": (_BSD_CONDITIONS + _BSD_DISCLAIMER,),
+    "bsd-3": tuple(_BSD_CONDITIONS + names + _BSD_DISCLAIMER for names in _BSD_NAMES),
+    "bsd-4": tuple(_BSD_CONDITIONS + _BSD_ADVERTISING + names + _BSD_DISCLAIMER for names in _BSD_NAMES),
     "isc": (
         "permission to use copy modify and [or] distribute this software for any purpose with or without fee "
-        "is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+        "is hereby granted provided that the above copyright notice and this permission notice appear in all copies "
+        "the software is provided as is and {20} disclaims all warranties with regard to this software "
+        "including all implied warranties of merchantability and fitness in no event shall {20} be liable for any "
+        "special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data "
+        "or profits whether in an action of contract negligence or other tortious action arising out of "
+        "or in connection with the use or performance of this software",
     ),
     "mpl-2": (
         "this source code form is subject to the terms of the mozilla public license v [ersion] 2 0",
@@ -68,6 +108,9 @@ TEMPLATES = {
     "all-rights-reserved": ("copyright [c] {8} all rights reserved", "all rights reserved"),
 }
 
+#: Mandatory words that count as a template's opening.
+OPENING = 24
+
 _OTHERS = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in range(256))
 
 
@@ -87,8 +130,9 @@ class Automaton:
 
     @property
     def rarest(self) -> bytes:
-        """The longest mandatory word."""
-        return max((w for i, w in enumerate(self.steps) if w and self.done[i + 1] > self.done[i]), key=len)
+        """The longest mandatory word of the opening, so that wording which breaks off later is still read."""
+        words = [w for i, w in enumerate(self.steps) if w and self.done[i + 1] > self.done[i]]
+        return max(words[:OPENING], key=len)
 
     def reach(self, states: set[int]) -> set[int]:
         waiting, found = list(states), set(states)
