@@ -6,7 +6,9 @@ matrix scores the change from one word's language to the next. The
 forward-backward algorithm turns both into a probability of each language for
 each word, so a foreign passage in a text is labelled as such, while a lone
 doubtful word follows its neighbours. A text's language is the one with most
-words; its score is that language's share of all words.
+words; its score is that language's share of all words. Where a script has no
+blanks between words, short pieces count as words, so that such text weighs by
+its length.
 
 The model is fitted on a bounded sample, ``FIT_TEXTS`` texts of each language of
 at most ``FIT_CHARS`` characters, cut into short passages that are strung
@@ -21,6 +23,7 @@ ignored.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -42,18 +45,50 @@ KNOWN_WORDS = 500_000
 #: Texts labelled together.
 GROUP = 256
 UNKNOWN = "und"
+LONGEST_WORD = 40
 MARKS = ".,;:!?\"'()[]{}*#$%&|<>-–—"
 
 
-def features(word: str) -> list[str]:
+#: Letters of scripts that are written without blanks: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+#: Runs that hold several words: of such scripts, or of more letters than a word has.
+_RUN = re.compile(f"([{_UNSPACED}]+|[^\\W\\d_{_UNSPACED}]{{{LONGEST_WORD + 1},}})")
+
+
+def split_words(text: str) -> list[str]:
+    """The text's words; runs of letters that hold several words are cut into pieces, each of which counts as one.
+
+    A piece reaches two letters into the next, so no n-gram is lost.
+    """
+    words = text.split()
+    unspaced = _HAS_UNSPACED.search(text)
+    if not unspaced and max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    found = []
+    for word in words:
+        if not unspaced and len(word) <= LONGEST_WORD:
+            found.append(word)
+            continue
+        for k, part in enumerate(_RUN.split(word)):
+            if k % 2:
+                size = 3 if _HAS_UNSPACED.match(part) else 6
+                found += [part[i : i + size + 2] for i in range(0, max(len(part) - 2, 1), size)]
+            elif part:
+                found.append(part)
+    return found
+
+
+def features(word: str) -> Iterator[str]:
     """Affixes of one to four letters, n-grams of two and three letters, and the word itself."""
     n = len(word)
-    found = ["=" + word]
-    found += ["^" + word[:k] for k in range(1, min(n, 4) + 1)]
-    found += ["$" + word[-k:] for k in range(1, min(n, 4) + 1)]
-    word = word[:40]  # longer strings aren't words
-    found += [word[i : i + k] for k in (2, 3) for i in range(len(word) - k + 1)]
-    return found
+    yield "=" + word
+    for k in range(1, min(n, 4) + 1):
+        yield "^" + word[:k]
+        yield "$" + word[-k:]
+    for k in (2, 3):
+        for i in range(n - k + 1):
+            yield word[i : i + k]
 
 
 def stem(word: str) -> str:
@@ -101,7 +136,7 @@ class LanguageModel:
         rng = np.random.default_rng(0)
         by_language: list[list[list[str]]] = [[] for _ in self.languages]
         for text, k in zip(texts, of):
-            words = [s for s in map(stem, text.split()) if s]
+            words = [s for s in map(stem, split_words(text)) if s]
             by_language[k] += [words[i : i + PASSAGE_WORDS] for i in range(0, len(words), PASSAGE_WORDS)]
         chosen = []
         for k, passages in enumerate(by_language):
@@ -171,7 +206,7 @@ class WordScores(dict):
             if row == len(self.table):
                 self.table = np.concatenate([self.table, np.zeros_like(self.table)])
             known = self.model.weights
-            self.table[row] = sum([known[f] for f in features(bare) if f in known])
+            self.table[row] = sum(known[f] for f in features(bare) if f in known)
         self[word] = row
         return row
 
@@ -180,7 +215,7 @@ def label_texts(texts: list[str | None], scores: WordScores) -> tuple[np.ndarray
     """Each word's language probabilities, whether it has letters, and each text's number of words."""
     rows = []
     for text in texts:
-        words = (text or "").split()
+        words = split_words(text or "")
         rows.append(np.fromiter(map(scores.__getitem__, words), np.int64, len(words)))
     lengths = np.array([len(r) for r in rows], np.int64)
     chains = -(-lengths // CHAIN_WORDS)

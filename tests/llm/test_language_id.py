@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from bronzeline.llm.language_id import LanguageModel, WordScores, document_languages, label_texts, marginals
+from bronzeline.llm.language_id import LanguageModel, WordScores, document_languages, identify, label_texts, marginals, split_words
 from bronzeline.workspace import read_table
 
 
@@ -24,6 +24,29 @@ def test_words_of_mixed_text_get_their_own_language(spark, sf001):
     assert (found.argmax(axis=1) == np.array(right)).mean() > 0.85
 
 
+def test_text_without_blanks_is_read_whole_and_weighs_by_its_length():
+    # Made-up sentences, strung together at random.
+    parts = {
+        "en": ["the harbour was closed ", "every ship came in before noon ", "nobody asked for the list "],
+        "ja": ["港は昨日から閉まっています。", "船は昼までに着きました。", "誰もそれを聞きませんでした。"],
+        "zh": ["港口从昨天起就关闭了。", "每艘船都在中午之前到达。", "没有人要过这份名单。"],
+    }
+    rng = np.random.default_rng(0)
+    write = lambda lang, n: "".join(rng.choice(parts[lang], n))
+    langs = [k for k in parts for _ in range(40)]
+    scores = WordScores(LanguageModel([write(k, 12) for k in langs], langs))
+    texts = [write("zh", 20) + " the harbour was closed", write("ja", 3) + write("zh", 30), "the ship came in " + write("ja", 20)]
+    assert identify(texts, scores)[0] == ["zh", "zh", "ja"]
+
+
+def test_long_runs_are_cut_without_losing_letters():
+    run = "".join(chr(97 + i * 7 % 26) for i in range(200))
+    for text in (run, "港口从昨天起就关闭了", "x1" * 40, "one two"):
+        pieces = split_words(text)
+        assert {text[i : i + 3] for i in range(len(text) - 2) if " " not in text[i : i + 3]} <= {p[i : i + 3] for p in pieces for i in range(len(p) - 2)}
+    assert len(split_words(run)) > 20 and split_words("one two") == ["one", "two"]
+
+
 def test_forward_backward_equals_the_sum_over_all_labellings():
     rng = np.random.default_rng(0)
     scores, change = rng.normal(size=(1, 4, 3)), rng.normal(size=(3, 3))
