@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bronzeline.llm import (
+    byte_pairs,
     embedding_dedup,
+    importance,
     language_id,
     license_scan,
     minhash_dedup,
@@ -15,6 +17,7 @@ from bronzeline.llm import (
     quality_classifier,
     quality_rules,
     sharding,
+    token_alignment,
 )
 from bronzeline.workspace import read_table
 
@@ -67,3 +70,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Which licences documents name or quote."""
     return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return token_alignment.alignment_report(read_table(spark, folder, "documents"))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and which are drawn by it."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids and the text decoded from them, as hashes."""
+    return byte_pairs.round_trip_digests(read_table(spark, folder, "documents"))
