@@ -38,6 +38,8 @@ KNOWN_WORDS, KNOWN_STEMS, KNOWN_LENGTH = 300_000, 500_000, 64
 #: Texts encoded at a time.
 PART_ROWS = 500
 
+#: Children of a node of the tree; a short word's pairs all lie below the root.
+_FANOUT = 16
 _NONE = 1 << 62
 _PLACES = 40
 _PLACE = (1 << _PLACES) - 1
@@ -49,43 +51,37 @@ def merge_pairs(symbols: list[int], ranks: dict[tuple[int, int], int], made: lis
 
     ``ranks`` gives the rank of each pair that can be merged, ``made`` the new symbol of each rank.
     """
-    n = len(symbols)
     get = ranks.get
-    nodes = [_NONE if (r := get(p)) is None else r << _PLACES | i for i, p in enumerate(zip(symbols, symbols[1:]))]
-    levels = [nodes]  # of the tree, from the pairs to the root
-    while len(nodes) > 1:
-        if len(nodes) & 1:
-            nodes.append(_NONE)
-        nodes = list(map(min, nodes[::2], nodes[1::2]))
-        levels.append(nodes)
-    leaves, steps = levels[0], list(zip(levels, levels[1:]))
+    leaves = [_NONE if (r := get(p)) is None else r << _PLACES | i for i, p in enumerate(zip(symbols, symbols[1:]))]
+    top, steps = leaves, []  # the root's children, and each level with the one above it
+    while len(top) > _FANOUT:
+        above = [min(top[i : i + _FANOUT]) for i in range(0, len(top), _FANOUT)]
+        steps.append((top, above))
+        top = above
+    n = len(symbols)
     before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-    while nodes and (best := nodes[0]) != _NONE:
+    while top and (best := min(top)) != _NONE:
         left = best & _PLACE
         gone = after[left]
         new = symbols[left] = made[best >> _PLACES]
         symbols[gone] = -1
         right = after[left] = after[gone]
-        changed = [(left, _NONE)]
+        first = before[left]
+        if gone < n - 1:
+            leaves[gone] = _NONE
         if right < n:
             before[right] = left
-            changed = [(left, _NONE if (r := get((new, symbols[right]))) is None else r << _PLACES | left), (gone, _NONE)]
-        elif gone < n - 1:
-            changed.append((gone, _NONE))
+            leaves[left] = _NONE if (r := get((new, symbols[right]))) is None else r << _PLACES | left
+        else:
+            leaves[left] = _NONE
         if left:
-            first = before[left]
-            changed.append((first, _NONE if (r := get((symbols[first], new))) is None else r << _PLACES | first))
-        for at, value in changed:
-            leaves[at] = value
-            for below, above in steps:
-                at &= -2
-                x, y = below[at], below[at + 1]
-                at >>= 1
-                if x > y:
-                    x = y
-                if above[at] == x:
-                    break
-                above[at] = x
+            leaves[first] = _NONE if (r := get((symbols[first], new))) is None else r << _PLACES | first
+        if steps:
+            for at in (left, min(gone, n - 2), max(first, 0)):
+                for below, above in steps:
+                    start = at & -_FANOUT
+                    at //= _FANOUT
+                    above[at] = min(below[start : start + _FANOUT])
     return [s for s in symbols if s >= 0]
 
 
@@ -118,7 +114,11 @@ class PairEncoder(dict):
             self.clear()
         simple = _SIMPLE.fullmatch(word)
         if simple:
-            ids = b"".join(self._stem(part) for part in (simple[1].lower().translate(self.letters), simple[2]) if part)
+            letters, rest = simple.groups()
+            low = letters.lower()
+            ids = self._stem(low if low.isascii() else low.translate(self.letters)) if low else b""
+            if rest:
+                ids += self._stem(rest)
         else:
             ids = b"".join(self._stem(part) for part, _ in self.words_of(self.normalize(word)))
         if len(word) <= KNOWN_LENGTH:
