@@ -11,8 +11,9 @@ crosses it. So all pieces are merged side by side, each from its own start, and
 each emits its overlaps and counts its groups; the groups that reach across
 pieces are stitched by running totals.
 
-Scale: a first pass counts linked id pairs, summed up in each task before they
-are shuffled. A second pass needs these counts for every link. The
+Scale: texts are read and encoded once; their ids are written with the linked id
+pairs of each part of the corpus, which are summed up over all parts. A second
+pass needs these sums for every link. The
 ``FREQUENT_PAIRS`` most frequent pairs, and the highest count of each B id, go to
 all tasks: their number is bounded by parameter and vocabulary. Links of rarer
 pairs get theirs by a join of pairs, exact like the others. Texts are never
@@ -32,6 +33,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +47,8 @@ from bronzeline.llm.storage import stored
 FREQUENT_PAIRS = 1 << 18
 #: Ends that a piece of the merge holds.
 PIECE = 64
-#: Stretches of text whose ids a worker keeps, and linked pairs that a task sums up before it passes them on.
-KNOWN_STRETCHES, SUMMED_PAIRS = 400_000, 2_000_000
+#: Stretches of text whose ids a worker keeps.
+KNOWN_STRETCHES = 250_000
 
 #: Cuts no token reaches across: before a blank that follows something else than white space.
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -69,6 +71,16 @@ class TokenizerFiles:
             return cls(a.read(), b.read())
 
 
+@dataclass
+class Encoded:
+    """Some texts' ids of A and of B, text after text, and how many each text has."""
+
+    a: np.ndarray
+    b: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+
+
 class TokenPair:
     """Both tokenizers, with the ids of stretches of text seen before."""
 
@@ -91,10 +103,12 @@ class TokenPair:
         )
         # One string for each id inside a group and for each at a group's end.
         self.written = [f"{i}{end}" for n, ends in ((len(self.length_a), ",|"), (len(self.length_b), ",;")) for i in range(n) for end in ends]
-        self.a: dict[str, bytes] = {}
-        self.b: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[str, int] = {}  # of each known stretch; its ids lie between two starts
+        self.ids, self.starts = (array("i"), array("i")), (array("q", [0]), array("q", [0]))
         self.changed: set[str] = set()  # stretches whose bytes a tokenizer changes
-        self.long: list[str] = []
 
     def _learn(self, stretches: list[str]) -> None:
         ids_b = self.model_b.encode([s[1:] for s in stretches], num_threads=1)
@@ -104,23 +118,32 @@ class TokenPair:
             whole = stretch.encode()
             if b"".join(map(self.bytes_a.__getitem__, a)) != whole or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
                 self.changed.add(stretch)
-            self.a[stretch], self.b[stretch] = array("i", a).tobytes(), array("i", b).tobytes()
-            if len(stretch) > 64:
-                self.long.append(stretch)
-
-    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
-        """The A ids and the B ids of each text with a blank before it, as 32-bit integers in a row."""
-        for stretch in self.long:
-            del self.a[stretch], self.b[stretch]
-            self.changed.discard(stretch)
-        self.long = []
-        if len(self.a) > KNOWN_STRETCHES:
-            self.a, self.b, self.changed = {}, {}, set()
+            for side, found in enumerate((a, b)):
+                self.ids[side].extend(found)
+                self.starts[side].append(len(self.ids[side]))
+            self.place[stretch] = len(self.place)
+
+    def encode(self, texts: list[str | None]) -> Encoded:
+        """The ids of each text with a blank before it."""
+        if len(self.place) > KNOWN_STRETCHES or len(self.ids[0]) > 10 * KNOWN_STRETCHES:
+            self._forget()
         cut = [_CUT.split(" " + t) if t else [] for t in texts]
-        self._learn(list({s for stretches in cut for s in stretches if s not in self.a}))
+        self._learn(list({s for stretches in cut for s in stretches if s not in self.place}))
         if self.changed:
             cut = [s if self.changed.isdisjoint(s) else [] for s in cut]
-        return [b"".join(map(self.a.__getitem__, s)) for s in cut], [b"".join(map(self.b.__getitem__, s)) for s in cut]
+        ends = np.cumsum([0, *map(len, cut)])
+        places = np.fromiter(map(self.place.__getitem__, chain.from_iterable(cut)), np.int64, ends[-1])
+        (a, n_a), (b, n_b) = (_gathered(np.frombuffer(ids, np.int32), np.frombuffer(starts, np.int64), places, ends)
+                              for ids, starts in zip(self.ids, self.starts))
+        return Encoded(a, b, n_a, n_b)
+
+
+def _gathered(ids: np.ndarray, starts: np.ndarray, places: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the stretches at ``places``, and how many of them each text has."""
+    start = starts[places]
+    size = starts[places + 1] - start
+    done = np.cumsum(np.append(0, size))
+    return ids[np.arange(done[-1]) + np.repeat(start - done[:-1], size)], np.diff(done[ends])
 
 
 _PAIRS: dict[int, TokenPair] = {}
@@ -172,25 +195,13 @@ def merge_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.nda
     return at_a[~closes], at_b[~closes], group[from_a], group[~from_a]
 
 
-@dataclass
-class Aligned:
-    """A part of the corpus: its documents' tokens one after the other, and how they overlap."""
+class Aligned(Encoded):
+    """Encoded texts and how their tokens overlap."""
 
-    a: np.ndarray
-    b: np.ndarray
-    n_a: np.ndarray
-    n_b: np.ndarray
-    link_a: np.ndarray
-    link_b: np.ndarray
-    group_a: np.ndarray
-    group_b: np.ndarray
-
-    @classmethod
-    def of(cls, pair: TokenPair, texts: list[str | None]) -> Aligned:
-        ids = pair.encode(texts)
-        a, b = (np.frombuffer(b"".join(x), np.int32).astype(np.int64) for x in ids)
-        n_a, n_b = (np.array([len(x) // 4 for x in each], np.int64) for each in ids)
-        return cls(a, b, n_a, n_b, *merge_ends(np.cumsum(pair.length_a[a]), np.cumsum(pair.length_b[b])))
+    def __init__(self, pair: TokenPair, of: Encoded) -> None:
+        super().__init__(of.a.astype(np.int64), of.b.astype(np.int64), of.n_a, of.n_b)
+        ends = np.cumsum(pair.length_a[self.a]), np.cumsum(pair.length_b[self.b])
+        self.link_a, self.link_b, self.group_a, self.group_b = merge_ends(*ends)
 
     def linked_ids(self) -> np.ndarray:
         """The two ids of every link, as one number."""
@@ -214,32 +225,40 @@ class Aligned:
         return ["".join(pieces[start:end])[:-1] for start, end in zip([0, *ends], ends)]
 
 
-def _summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    known, place = np.unique(np.concatenate(codes), return_inverse=True)
-    return known, np.bincount(place, np.concatenate(counts), len(known)).astype(np.int64)
+def _packed(ids: np.ndarray, n: np.ndarray, known: np.ndarray) -> pa.Array:
+    """One value per text: its ids in a row, in as few bytes each as all ids of the tokenizer need."""
+    kind = np.min_scalar_type(len(known))
+    ends = np.cumsum(np.append(0, n * kind.itemsize)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype(kind))])
 
 
-def pair_counts(df: DataFrame, files: TokenizerFiles) -> DataFrame:
-    """How many links of the whole corpus hold each pair of ids: ``pair`` (A id, then B id in the lower 32 bits) and ``n``."""
+def _unpacked(column: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    kind = np.min_scalar_type(len(known))
+    texts = column.to_pylist()
+    return np.frombuffer(b"".join(texts), kind), np.fromiter(map(len, texts), np.int64, len(texts)) // kind.itemsize
+
+
+def encoded_texts(df: DataFrame, files: TokenizerFiles) -> DataFrame:
+    """``doc_id`` and the ids of each text; the first row of each part of the corpus holds the part's linked pairs."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers, codes, counts, held = token_pair(files), [], [], 0
-        rows = lambda sums: pa.RecordBatch.from_arrays([pa.array(x) for x in sums], names=["pair", "n"])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizers = token_pair(files)
         for part in text_parts(batches):
-            found = np.unique(Aligned.of(tokenizers, part.column("text").to_pylist()).linked_ids(), return_counts=True)
-            codes.append(found[0])
-            counts.append(found[1])
-            held += len(found[0])
-            if held > SUMMED_PAIRS:
-                sums = _summed(codes, counts)
-                if len(sums[0]) > SUMMED_PAIRS // 2:
-                    yield rows(sums)
-                    sums = sums[0][:0], sums[1][:0]
-                codes, counts, held = [sums[0]], [sums[1]], len(sums[0])
-        if codes:
-            yield rows(_summed(codes, counts))
-
-    return df.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+            found = tokenizers.encode(part.column("text").to_pylist())
+            pairs, times = np.unique(Aligned(tokenizers, found).linked_ids(), return_counts=True)
+            ends = pa.array([0] + [len(pairs)] * part.num_rows, pa.int32())
+            columns = [part.column("doc_id"), _packed(found.a, found.n_a, tokenizers.length_a), _packed(found.b, found.n_b, tokenizers.length_b)]
+            columns += [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int64))) for x in (pairs, times)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "a", "b", "pairs", "times"])
+
+    schema = "doc_id long, a binary, b binary, pairs array<long>, times array<long>"
+    return df.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, schema)
+
+
+def pair_counts(encoded: DataFrame) -> DataFrame:
+    """How many links of the whole corpus hold each pair of ids: ``pair`` (A id, then B id in the lower 32 bits) and ``n``."""
+    parts = encoded.where(F.size("pairs") > 0).select(F.inline(F.arrays_zip("pairs", "times")))
+    return parts.groupBy(F.col("pairs").alias("pair")).agg(F.sum("times").alias("n"))
 
 
 ALIGNED = (
@@ -255,7 +274,7 @@ def token_groups(df: DataFrame, files: TokenizerFiles | None = None) -> DataFram
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = token_pair(files)
         for part in text_parts(batches):
-            groups = Aligned.of(tokenizers, part.column("text").to_pylist()).written_groups(tokenizers)
+            groups = Aligned(tokenizers, tokenizers.encode(part.column("text").to_pylist())).written_groups(tokenizers)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(groups, pa.string())], names=["doc_id", "groups"])
 
     return df.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(write, "doc_id long, groups string")
@@ -268,7 +287,8 @@ def alignment_report(df: DataFrame, files: TokenizerFiles | None = None, frequen
     its B id, ``count_sum`` adds up all links' counts in the corpus.
     """
     files = files or TokenizerFiles.read()
-    counts = stored(pair_counts(df, files), "linked-pairs")
+    encoded = stored(encoded_texts(df, files), "encoded-texts")
+    counts = stored(pair_counts(encoded), "linked-pairs")
     id_b = F.col("pair").bitwiseAND(F.lit((1 << _B_BITS) - 1))
     best = counts.groupBy(id_b.alias("b")).agg(F.max("n").alias("most"))  # at most one row per B id
     highest = {row["b"]: row["most"] for row in best.collect()}
@@ -278,8 +298,9 @@ def alignment_report(df: DataFrame, files: TokenizerFiles | None = None, frequen
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = token_pair(files)
-        for part in text_parts(batches):
-            found = Aligned.of(tokenizers, part.column("text").to_pylist())
+        for part in text_parts(batches, "a"):
+            (a, n_a), (b, n_b) = _unpacked(part.column("a"), tokenizers.length_a), _unpacked(part.column("b"), tokenizers.length_b)
+            found = Aligned(tokenizers, Encoded(a, b, n_a, n_b))
             size, document = part.num_rows, found.link_document()
             codes, place = np.unique(found.linked_ids(), return_inverse=True)
             at = np.minimum(np.searchsorted(pairs, codes), max(len(pairs) - 1, 0))
@@ -299,7 +320,7 @@ def alignment_report(df: DataFrame, files: TokenizerFiles | None = None, frequen
             columns = [part.column("doc_id"), *map(pa.array, numbers), pa.array(found.written_groups(tokenizers)), pa.array(rare, kind)]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "rare"])
 
-    aligned = df.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, ALIGNED)
+    aligned = encoded.select("doc_id", "a", "b").mapInArrow(align, ALIGNED)
     hashed = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     aligned = stored(
         aligned.select("*", hashed.alias("groups_sha256"), F.monotonically_increasing_id().alias("row")).drop("groups"), "aligned"
