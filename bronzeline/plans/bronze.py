@@ -21,8 +21,8 @@ from bronzeline.operators.tables import (
     SchemaMismatch,
     append_checked,
     check_columns_subset,
-    overwrite_table,
 )
+from bronzeline.operators.versions import load_table, read_current
 from bronzeline.plans.zones import BUSINESS_ZONE, Zones, landing_folder, table_path
 from bronzeline.sources.files import read_parquet_merged
 from bronzeline.workspace import has_data_files, instant
@@ -175,7 +175,7 @@ def ingest_bronze(
     Fails with ``NoInputFiles`` when the batch has no rows, and with
     ``HeaderCollision`` when two headers clean to the same name. ``mode`` is
     ``append`` (create the table if absent) or ``overwrite`` (write a new
-    version folder). Returns the Bronze path and the write metrics.
+    version and make it current). Returns the path of the current version and the write metrics.
     """
     zones = Zones(root, system, table, as_of, zone)
     sanitize_headers(batch)
@@ -187,16 +187,9 @@ def ingest_bronze(
     rows = bronze_rows(numbered, label, as_of, [], drop_columns, row_number_col="__bl_rn")
     name = bronze_name or f"{system}_{table}".lower()
     path = table_path(root, name)
-    if mode == "overwrite":
-        new_path = f"{path}__{as_of.strftime('%Y%m%dT%H%M%S')}"
-        metrics = overwrite_table(spark, rows, path, new_path)
-        path = new_path
-    elif mode == "append":
-        metrics = append_checked(spark, rows, path)
-    else:
-        raise ValueError(f"unknown load mode {mode!r}")
+    metrics = load_table(spark, rows, path, mode)
     append_marker(spark, root, name, as_of, source_type)
-    return {"bronze_path": path, "staging_path": staging, "archive_path": archive, **metrics}
+    return {"bronze_path": metrics.pop("path"), "staging_path": staging, "archive_path": archive, **metrics}
 
 
 def load_or_quarantine(
@@ -248,9 +241,9 @@ def load_file_drop(
         numbered, label, as_of, [], drop_columns=("__file_path", "__file_pos"), row_number_col="__bl_rn"
     )
     path = table_path(root, f"{system}_{table}".lower())
-    metrics = append_checked(spark, rows, path)
+    metrics = load_table(spark, rows, path)
     append_marker(spark, root, f"{system}_{table}".lower(), as_of, "FileShare")
-    return {"bronze_path": path, "landing_path": landed, **metrics}
+    return {"bronze_path": metrics.pop("path"), "landing_path": landed, **metrics}
 
 
 def promoted_batch_report(
@@ -296,6 +289,30 @@ def ingest_opportunity_batch(
     return spark.read.parquet(result["bronze_path"])
 
 
+#: A full reload of the opportunity table lies between two appends: it holds what landed from the first time to the second.
+RELOAD_SPAN = (_dt.datetime(2024, 5, 1, tzinfo=_dt.timezone.utc), _dt.datetime(2024, 9, 1, tzinfo=_dt.timezone.utc))
+
+
+def reload_opportunity_table(
+    spark: SparkSession, data_dir: str, root: str | None = None, span: tuple[_dt.datetime, _dt.datetime] = RELOAD_SPAN
+) -> DataFrame:
+    """Append early landed rows to a table, replace them by a full reload, and append the later rows to that.
+
+    Returns the table as readers find it by its name: the reload and what came after it.
+    """
+    from bronzeline.workspace import read_table, scratch_path
+
+    table = table_path(root or scratch_path(spark, "lakehouse"), "crm_opportunity")
+    landing = read_table(spark, data_dir, "landing_opportunity")
+    start, end = map(instant, span)
+    landed = F.col("landed_at")
+    load_table(spark, landing.where(landed < start), table)
+    load_table(spark, landing.where((landed >= start) & (landed < end)), table, "overwrite")
+    load_table(spark, landing.where(landed >= end), table)
+    current = read_current(spark, table)
+    return current.select("landing_file", "landing_row", *SOURCE_COLUMNS, "landed_at")
+
+
 def promote_opportunity_batch(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: _dt.datetime = DEFAULT_AS_OF,
     zone: str = BUSINESS_ZONE,

@@ -100,3 +100,30 @@ def file_stats(spark: SparkSession, path: str, glob: str = "*.parquet") -> DataF
         .load(path)
         .select("path", "length")
     )
+
+
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder`` that aren't hidden."""
+    fs, hpath = _fs_and_path(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new one-line file of ASCII text; raises when the file exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.create(hpath, False)
+    try:
+        stream.writeBytes(text + "\n")
+    finally:
+        stream.close()
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a small text file."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return stream.readLine()
+    finally:
+        stream.close()

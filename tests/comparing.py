@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "source_system", "source_object", "landing_opportunity", "account_current", "account_change",
-    "api_page", "run_event", "log_command", "copy_activity", "load_marker",
+    "api_page", "run_event", "log_command", "copy_activity", "load_marker", "landing_entity",
 )
 
 
