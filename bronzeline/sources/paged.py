@@ -23,7 +23,8 @@ def paged_source(fetch: Callable[[str], tuple[int, str]], name: str = "paged_api
     Options: ``objects`` (comma-separated object names), ``url_template``
     (first-page URL with ``{object}``), ``base_url`` (prefix for relative
     next links), ``next_key`` (default ``nextRecordsUrl``). A reply whose
-    status is not 200 is yielded and ends its object's chain. Every class is
+    status is not 200 is yielded and ends its object's chain, as does a link back
+    to a page that was read before. Every class is
     built inside this function, so the source ships to executors by value and
     the package need not be installed there.
     """
@@ -55,8 +56,9 @@ def paged_source(fetch: Callable[[str], tuple[int, str]], name: str = "paged_api
         def read(self, partition):
             key = self.options.get("next_key", "nextRecordsUrl")
             base = self.options.get("base_url", "")
-            url, page_no = partition.first_url, 0
-            while url:
+            url, page_no, read = partition.first_url, 0, set()
+            while url and url not in read:
+                read.add(url)
                 status, body = fetch(url)
                 yield (partition.object_name, page_no, url, int(status), body)
                 if int(status) != 200:
