@@ -9,6 +9,8 @@ folder instead of adding rows twice.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from bronzeline.operators import audit, nested
 from bronzeline.operators.lineage import add_lineage
 from bronzeline.functions.text import columns_as_text
 from bronzeline.operators.normalize import sanitize_headers
+from bronzeline.workspace import create_text, first_line, path_exists, visible_names
 
 BATCH_COLUMN = "batch_id"
 
@@ -114,23 +117,39 @@ def read_bronze_batches(spark: SparkSession, bronze_dir: str) -> DataFrame:
 # --- API pages to Landing ------------------------------------------------------------------
 
 
+def _shapes(checkpoint_dir: str) -> str:
+    return f"{checkpoint_dir.rstrip('/')}-shape"
+
+
+def known_shape(spark: SparkSession, checkpoint_dir: str, before: int | None = None) -> T.StructType:
+    """The merged shape of all records that an API landing stream has seen, up to batch ``before``."""
+    folder = _shapes(checkpoint_dir)
+    batches = sorted(visible_names(spark, folder)) if path_exists(spark, folder) else []
+    earlier = [b for b in batches if before is None or int(b) < before]
+    return T.StructType.fromJson(json.loads(first_line(spark, f"{folder}/{earlier[-1]}"))) if earlier else T.StructType()
+
+
 def stream_api_landing(
     spark: SparkSession, pages_dir: str, schema: T.StructType, landing_dir: str, checkpoint_dir: str,
     files_per_batch: int | None = None,
 ):
     """Land query records of arriving API pages, each page exactly once across restarts.
 
-    Each micro-batch flattens its own successful query pages with a schema
-    inferred over that batch; Landing is read back with ``mergeSchema``, so
-    the union of all batches has every field seen anywhere.
+    The shape of the records is kept beside the checkpoint and widened by each
+    micro-batch, so that a field keeps its columns when a batch has no value
+    for it. Read the result with ``read_api_landing``.
     """
     stream = landing_stream(spark, pages_dir, schema, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        pages = nested.good_pages(batch, nested.QUERY)
-        if pages.limit(1).count() == 0:
+        records = nested.raw_records(nested.good_pages(batch, nested.QUERY))
+        shape = nested.widest(known_shape(spark, checkpoint_dir, batch_id), nested.record_shape(records))
+        if not len(shape):
             return
-        flat = nested.flatten_records(spark, pages)
+        record = f"{_shapes(checkpoint_dir)}/{batch_id:012d}"
+        if not path_exists(spark, record):
+            create_text(spark, record, json.dumps(shape.jsonValue()))
+        flat = nested.flatten_records(spark, batch, nested.as_text(shape))
         flat.write.mode("overwrite").parquet(_batch_folder(landing_dir, batch_id))
 
     query = (
@@ -143,6 +162,13 @@ def stream_api_landing(
     return query
 
 
+def read_api_landing(spark: SparkSession, landing_dir: str, checkpoint_dir: str) -> DataFrame:
+    """All landed records with one column for each field that any of them may hold, however they were batched."""
+    fields = nested.flatten_schema(nested.as_text(known_shape(spark, checkpoint_dir)))
+    columns = [T.StructField("page_id", T.LongType()), T.StructField("pos", T.IntegerType()), T.StructField("object_name", T.StringType())]
+    return spark.read.schema(T.StructType(columns + [T.StructField(name, T.StringType()) for name, _ in fields])).parquet(landing_dir)
+
+
 # --- run log and account replica as stateful aggregations -----------------------------------
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 
@@ -106,3 +107,82 @@ def test_profile_of_delivered_fields(spark, request, table):
         for (obj, name), rows in seen.items()
     }
     assert {(*r[:4], tuple(r[4]), *r[5:]) for r in nested.profile_fields(pages).collect()} == expected
+
+
+@pytest.mark.parametrize("table", ["sf0001", "odd"])
+def test_two_cycles_load_every_record_once(spark, request, table, scratch):
+    from pyspark.sql import functions as F
+
+    folder = request.getfixturevalue(table)
+    pages = read_table(spark, folder, "api_page")
+    bad = {r[0] for r in pages.where("endpoint_type = 'query' and http_status != 200").select("object_name").distinct().collect()}
+    rows = api.api_bronze_cycles(spark, folder, scratch).collect()
+    values = [c for c in rows[0].__fields__ if c not in ("object_name", "page_id") and not c.startswith("_meta_")]
+    assert tuple(values) == api.QUERY_RECORD_COLUMNS
+    landed = [tuple(r) for r in api.api_record_ingestion(spark, folder).where(~F.col("object_name").isin(*bad)).collect()]
+    cycles = [[r for r in rows if r["_meta_Processed_Datetime"].day == day] for day in (1, 2)]
+    assert sorted(map(str, landed)) == sorted(str((r["object_name"], r["page_id"], *[r[c] for c in values])) for r in cycles[0])
+    assert all(r["SystemModstamp"] > "2025-01-01" for r in cycles[1])
+    assert len({r["_meta_Surrogate_Unique_ID"] for r in rows}) == len(rows)
+    places = {(p["page_id"], i): n for p in pages.where("endpoint_type = 'query' and http_status = 200").collect()
+              for n, i in enumerate(r.get("Id") for r in json.loads(p["body"])["records"])}
+    by_object = defaultdict(list)
+    for r in cycles[0]:
+        by_object[r["object_name"]].append(r)
+        joined = "||".join(r[c] for c in values if r[c] is not None)
+        assert r["_meta_Hash_All_Columns"] == sha256(joined.encode()).hexdigest()
+        assert r["_meta_Source_Filename"] == f"CRM/{r['object_name']}"
+    for found in by_object.values():
+        found.sort(key=lambda r: r["_meta_File_Row_Number"])
+        assert [r["_meta_File_Row_Number"] for r in found] == list(range(1, len(found) + 1))
+        order = [(r["page_id"], places[r["page_id"], r["Id"]]) for r in found]
+        assert order == sorted(order)
+
+
+def test_failures_are_runs_of_the_log(spark, sf001, scratch):
+    from bronzeline.operators.audit import build_run_log
+    from bronzeline.plans.run_events import read_log
+
+    pages, markers = read_table(spark, sf001, "api_page"), read_table(spark, sf001, "load_marker")
+    # One request in eight is made to fail for the test, and every third picklist to be empty.
+    pages = pages.selectExpr(
+        "* except (http_status, body)", "if(endpoint_type = 'query' and page_id % 8 = 0, 500, http_status) AS http_status",
+        """if(endpoint_type = 'ui-api' and page_id % 3 = 0, '{"values": []}', body) AS body""",
+    )
+    chains, empty = api.failed_chains(pages).count(), nested.empty_pages(pages).count()
+    assert chains and empty
+    api.ingest_api_records(spark, pages, markers, scratch, api.DEFAULT_AS_OF)
+    api.ingest_picklists(spark, pages, scratch, api.DEFAULT_AS_OF)
+    log = build_run_log(read_log(spark, scratch)).collect()
+    assert len(log) == len({r["Log_ID"] for r in log}) == chains + empty
+    assert {r["Run_Status"] for r in log} == {"Query Error"} and all("page" in r["Run_Message"] for r in log)
+
+
+def test_a_second_load_lands_only_newer_records(spark, sf001, scratch):
+    pages, markers = read_table(spark, sf001, "api_page"), read_table(spark, sf001, "load_marker")
+    first = api.ingest_api_records(spark, pages, markers, scratch, api.DEFAULT_AS_OF)
+    objects = {r[0] for r in api.failed_chains(pages).select("object_name").distinct().collect()}
+    again = api.ingest_api_records(spark, pages, markers, scratch, api.DEFAULT_AS_OF)
+    assert first.count() > 0 and {r[0] for r in again.select("object_name").distinct().collect()} <= objects
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_streamed_records_keep_their_columns(spark, scratch, files_per_batch):
+    from bronzeline.streaming.landing import read_api_landing, stream_api_landing
+
+    # Made-up records: a parent that is null throughout the first page, and a field that never has a value.
+    bodies = [
+        {"records": [{"Id": "1", "Owner": None, "Tags": []}]}, {"records": [{"Id": "2", "Owner": {"Name": "x", "Of": {"n": 1}}, "Tags": ["a"]}]},
+        {"records": []}, {"records": [{"Id": "3", "never": None, "Amount": 10.50}]},
+    ]
+    rows = [(n, "o", "query", 200, json.dumps(b)) for n, b in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id BIGINT, object_name STRING, endpoint_type STRING, http_status INT, body STRING")
+    pages = pages.selectExpr("*", "timestamp'2024-01-01' AS fetched_at")
+    for n in range(len(bodies)):
+        pages.where(f"page_id = {n}").coalesce(1).write.mode("append").parquet(f"{scratch}/pages")
+    whole = nested.flatten_records(spark, pages)
+    for _ in range(2):
+        stream_api_landing(spark, f"{scratch}/pages", pages.schema, f"{scratch}/landing", f"{scratch}/checkpoint", files_per_batch)
+    landed = read_api_landing(spark, f"{scratch}/landing", f"{scratch}/checkpoint")
+    assert sorted(landed.columns) == sorted(whole.columns) and "Owner" not in landed.columns
+    assert sorted(map(str, landed.select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
