@@ -3,10 +3,10 @@
 The cycle is planned and recorded in bulk: the load plan is one DataFrame,
 each source type is loaded by one job for all of its planned objects, and the
 run-log events of the master run, every object and both steps of each
-object are generated with one ``explode`` over the plan. Sources are reached
-through loaders keyed by source type; an object whose type has no loader
-(no connection configured) is recorded with a 'Connection Error', which the
-rerun job retries.
+object are generated with one ``explode`` over the plan. By default all objects
+are loaded together from what their sources deliver. Loaders can be given per
+source type instead; an object whose type then has no loader (no connection
+configured) is recorded with a 'Connection Error', which the rerun job retries.
 """
 
 from __future__ import annotations
@@ -19,17 +19,16 @@ from pyspark.sql import functions as F
 
 from bronzeline.functions.parsing import format_iso_z
 from bronzeline.operators import audit, catalog
-from bronzeline.operators.nested import QUERY
-from bronzeline.plans import api as api_plans
 from bronzeline.plans.control import load_plan, next_master_id
-from bronzeline.plans.zones import landing_folder, table_path
+from bronzeline.plans.deliveries import load_deliveries
+from bronzeline.plans.zones import table_path
 from bronzeline.workspace import instant, read_table, scratch_path
 
 DEFAULT_AS_OF = _dt.datetime(2024, 12, 31, 13, 5, tzinfo=_dt.timezone.utc)
 KEY = list(catalog.OBJECT_KEY)
 OUTCOME_SCHEMA = (
     "SourceSystemCode STRING, SourceSchemaName STRING, TargetTableName STRING, "
-    "extract_status STRING, extract_message STRING, load_status STRING, load_message STRING, rows BIGINT"
+    "extract_status STRING, extract_message STRING, load_status STRING, load_message STRING, rows BIGINT, high_water_mark BIGINT"
 )
 CONNECTION_ERROR = "Connection Error"
 # Events recorded per object: parameters, object open, extract open and update,
@@ -41,48 +40,13 @@ EVENTS_PER_OBJECT = 7
 Loader = Callable[[SparkSession, str, DataFrame, str, _dt.datetime], DataFrame]
 
 
-def api_loader(spark: SparkSession, data_dir: str, objects: DataFrame, root: str,
-               as_of: _dt.datetime) -> DataFrame:
-    """Load query records of the planned API objects; outcome per object from its pages.
-
-    An object with a failed request chain gets 'Query Error'; one with no
-    pages at all is halted; otherwise its new records are landed.
-    """
-    pages = read_table(spark, data_dir, "api_page").where(F.col("endpoint_type") == QUERY)
-    names = objects.select(F.col("TargetTableName").alias("object_name")).distinct()
-    planned_pages = pages.join(names, "object_name", "left_semi")
-    markers = read_table(spark, data_dir, "load_marker")
-    records = api_plans.new_query_records(spark, planned_pages, markers)
-    records.write.partitionBy("object_name").parquet(landing_folder(root, api_plans.SYSTEM, "records"))
-    landed = records.groupBy("object_name").agg(F.count(F.lit(1)).alias("rows"))
-    failed = api_plans.failed_chains(planned_pages).select("object_name").distinct().withColumn("failed", F.lit(True))
-    seen = planned_pages.select("object_name").distinct().withColumn("seen", F.lit(True))
-    o = objects.join(seen, objects["TargetTableName"] == seen["object_name"], "left").drop("object_name")
-    o = o.join(failed, o["TargetTableName"] == failed["object_name"], "left").drop("object_name")
-    o = o.join(landed, o["TargetTableName"] == landed["object_name"], "left").drop("object_name")
-    extract_status = (
-        F.when(F.col("failed"), F.lit("Query Error")).when(F.col("seen").isNull(), F.lit("Process Halted"))
-        .otherwise(F.lit("Completed"))
-    )
-    extract_message = (
-        F.when(F.col("failed"), F.lit("a request chain failed")).when(F.col("seen").isNull(), F.lit("Halt: no pages"))
-        .otherwise(F.lit("Succeeded"))
-    )
-    ok = extract_status == "Completed"
-    return o.select(
-        *KEY, extract_status.alias("extract_status"), extract_message.alias("extract_message"),
-        F.when(ok, F.lit("Completed")).otherwise(F.lit("Process Halted")).alias("load_status"),
-        F.when(ok, F.lit("Succeeded")).otherwise(F.lit("Halt: nothing extracted")).alias("load_message"),
-        F.when(ok, F.coalesce("rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows"),
-    )
-
-
-DEFAULT_LOADERS: dict[str, Loader] = {"restapi": api_loader}
-
-
 def load_objects(spark: SparkSession, data_dir: str, plan: DataFrame, root: str, as_of: _dt.datetime,
-                 loaders: dict[str, Loader]) -> DataFrame:
-    """Outcome per planned object: each source type's loader runs once for all its objects."""
+                 loaders: dict[str, Loader] | None) -> DataFrame:
+    """Outcome per planned object: each source type's loader runs once for all its objects, or one for all types."""
+    if loaders is None:
+        path = scratch_path(spark, "outcomes")
+        load_deliveries(spark, data_dir, plan, root, as_of).write.parquet(path)
+        return spark.read.parquet(path)
     types = [r[0] for r in plan.select(F.lower(F.trim("SourceType"))).distinct().collect()]
     outcomes = []
     for t in types:
@@ -99,7 +63,7 @@ def load_objects(spark: SparkSession, data_dir: str, plan: DataFrame, root: str,
             outcomes.append(loader(spark, data_dir, objects, root, as_of))
     result = spark.createDataFrame([], OUTCOME_SCHEMA)
     for o in outcomes:
-        result = result.unionByName(o)
+        result = result.unionByName(o, allowMissingColumns=True)
     return result
 
 
@@ -203,7 +167,6 @@ def run_master_ingestion(
     children ('Error Occurred' when any did not complete, else 'Succeeded').
     """
     root = root or scratch_path(spark, "lakehouse")
-    loaders = DEFAULT_LOADERS if loaders is None else loaders
     events = read_table(spark, data_dir, "run_event")
     plan = load_plan(spark, data_dir, as_of)
     master = int(plan.select("master_log_id").first()[0]) if plan.limit(1).count() else next_master_id(events)
@@ -214,7 +177,7 @@ def run_master_ingestion(
         F.coalesce("extract_message", F.lit("no outcome")).alias("extract_message"),
         F.coalesce("load_status", F.lit("Process Halted")).alias("load_status"),
         F.coalesce("load_message", F.lit("Halt")).alias("load_message"),
-        F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce("rows", F.lit(0)).alias("rows"), "high_water_mark",
     )
     planned_path = scratch_path(spark, "planned")
     planned.write.parquet(planned_path)
@@ -242,9 +205,12 @@ def run_master_ingestion(
         *KEY, F.lit("LastRunTimeStamp").alias("field"), format_iso_z(instant(as_of)).alias("value"),
         F.lit(1).alias("seq"),
     )
+    marks = planned.where(ok & F.col("high_water_mark").isNotNull()).select(
+        *KEY, F.lit("DeltaHighWaterMark").alias("field"), F.col("high_water_mark").cast("string").alias("value"), F.lit(1).alias("seq")
+    )
     # The last run moves only for objects that loaded; failed ones keep their bookmark.
     updated = catalog.apply_state_updates(
-        read_table(spark, data_dir, "source_object"), enabled.unionByName(stamped), as_of, stamp_last_run=False
+        read_table(spark, data_dir, "source_object"), enabled.unionByName(stamped).unionByName(marks), as_of, stamp_last_run=False
     )
     updated.write.parquet(table_path(root, "source_object"))
     return audit.build_run_log(read_log(spark, log_path))
@@ -266,7 +232,6 @@ def rerun_failed_objects(
     status.
     """
     root = root or scratch_path(spark, "lakehouse")
-    loaders = DEFAULT_LOADERS if loaders is None else loaders
     events = read_table(spark, data_dir, "run_event")
     log = audit.build_run_log(events)
     params = audit.record_run_params(events)

@@ -166,7 +166,7 @@ def read_api_landing(spark: SparkSession, landing_dir: str, checkpoint_dir: str)
     """All landed records with one column for each field that any of them may hold, however they were batched."""
     fields = nested.flatten_schema(nested.as_text(known_shape(spark, checkpoint_dir)))
     columns = [T.StructField("page_id", T.LongType()), T.StructField("pos", T.IntegerType()), T.StructField("object_name", T.StringType())]
-    return spark.read.schema(T.StructType(columns + [T.StructField(name, T.StringType()) for name, _ in fields])).parquet(landing_dir)
+    return spark.read.schema(T.StructType(columns + [T.StructField(name, T.StringType()) for name, _ in fields])).parquet(landing_dir).drop(BATCH_COLUMN)
 
 
 # --- run log and account replica as stateful aggregations -----------------------------------

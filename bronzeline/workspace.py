@@ -69,6 +69,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a pattern with ``*``."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    return bool(len(fs.globStatus(hpath) or []))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path``, for comparing two locations."""
     fs, hpath = _fs_and_path(spark, path)

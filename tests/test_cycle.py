@@ -61,3 +61,30 @@ def test_reruns_stop_at_success_or_after_the_allowed_attempts(spark, sf001, scra
     failing = cycle.rerun_failed_objects(spark, sf001, scratch, AS_OF, loaders={}, default_attempts=2).collect()
     assert failing and all(r["final_status"] == "Connection Error" for r in failing)
     assert all(r["attempts"] >= 1 for r in failing)
+
+
+def test_every_planned_object_with_records_reaches_bronze(spark, sf001, scratch):
+    from collections import Counter
+
+    from bronzeline.plans.deliveries import BRONZE
+
+    log = cycle.run_master_ingestion(spark, sf001, scratch, AS_OF)
+    plan = [tuple(r) for r in control.load_plan(spark, sf001, AS_OF).select(*cycle.KEY).distinct().collect()]
+    delivered, broken = Counter(), set()
+    for r in spark.read.parquet(f"{sf001}/source_record.parquet").collect():
+        delivered[tuple(r[k] for k in cycle.KEY)] += 1
+        if r["source_error"] is not None:
+            broken.add(tuple(r[k] for k in cycle.KEY))
+    bronze = spark.read.parquet(table_path(scratch, BRONZE))
+    loaded = Counter(tuple(r[k] for k in cycle.KEY) for r in bronze.select(*cycle.KEY).collect())
+    assert loaded and loaded.keys() <= set(plan) - broken
+    assert all(n <= delivered[k] for k, n in loaded.items())
+    # Objects that are loaded whole have all their records in Bronze.
+    catalog = spark.read.parquet(f"{sf001}/source_object.parquet").where("lower(trim(DeltaHandle)) = 'overwrite' and IsCDCEnabled = 'N'")
+    whole = {tuple(r) for r in catalog.select(*cycle.KEY).collect()} & set(plan) - broken
+    assert all(loaded[k] == delivered[k] for k in whole)
+    statuses = Counter(r["Run_Status"] for r in log.where("Notebook_Name = 'NB_extract_step'").collect())
+    with_data = [k for k in plan if delivered[k] and k not in broken]
+    assert statuses["Completed"] == len(with_data) and "Connection Error" not in statuses
+    events = spark.read.option("mergeSchema", "true").parquet(table_path(scratch, "run_event"))
+    assert events.agg(F.sum("Rows_Inserted")).first()[0] == bronze.count()
