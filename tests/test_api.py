@@ -186,3 +186,11 @@ def test_streamed_records_keep_their_columns(spark, scratch, files_per_batch):
     landed = read_api_landing(spark, f"{scratch}/landing", f"{scratch}/checkpoint")
     assert sorted(landed.columns) == sorted(whole.columns) and "Owner" not in landed.columns
     assert sorted(map(str, landed.select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
+
+
+def test_cycles_without_new_records_give_an_empty_table(spark, sf0001, scratch):
+    for table in ("api_page", "load_marker"):
+        read_table(spark, sf0001, table).limit(0).write.parquet(f"{scratch}/tables/{table}.parquet")
+    empty = api.api_bronze_cycles(spark, f"{scratch}/tables", f"{scratch}/lake")
+    assert empty.count() == 0
+    assert empty.dtypes == api.api_bronze_cycles(spark, sf0001, f"{scratch}/other").dtypes
