@@ -16,13 +16,14 @@ pair at the threshold misses all ``BANDS`` bands once in about 60,000.
 
 *Checking.* First every candidate is compared with the leader of its bucket, the
 text that shares most buckets with most others, and linked texts are merged.
-Two texts of one leader that are still in different classes can only be linked
-if they share one of their first shingles, in an order that puts shingles
-foreign to the leader first: more than a fifth of a text can't be missing from
-its partner. Edited copies of one text differ in just those, so a large group
-yields few such pairs, and no link between different classes is lost. A sketch
-of four bits for each slot and the texts' lengths rule out most pairs before
-their words are read.
+A text that isn't linked to its leader differs from it so much that any text
+similar to it shares a certain number of its differences: shingles added to the
+leader's or missing from them. So two texts of one leader in different classes
+are compared only if they share one of their rarest differences, early enough
+for that number to follow. Edited copies of one text rarely agree in those, so
+a large group yields few such pairs, and no link between different classes is
+lost. A sketch of four bits for each slot and the texts' lengths rule out most
+pairs before their words are read.
 
 Equal texts are one node of the graph from the start. Each text is known by its
 64-bit hash. Texts without words link with nothing, not even with each other;
@@ -185,12 +186,23 @@ def _told_apart(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.sort(mixed(np.repeat(keys, counts) + _U(0x9E3779B97F4A7C15) * nth.astype(np.uint64)))
 
 
-def first_shingles(text: tuple[np.ndarray, np.ndarray], leader: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Shingles of which a similar text has at least one among its own: those foreign to the leader come first."""
+#: Texts of n and m shingles are similar when they differ in at most this share of n + m.
+_MOST_APART = (1 - THRESHOLD) / (1 + THRESHOLD)
+
+
+def differences(text: tuple[np.ndarray, np.ndarray], leader: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, int]:
+    """Shingles in which a text differs from its leader, and how many of them any similar text shares at least.
+
+    That number holds for pairs of which at most one text is similar to the leader.
+    """
     own, known = _told_apart(*text), _told_apart(*leader)
-    shared = np.isin(own, known, assume_unique=True)
-    most = len(own) - int(np.ceil(THRESHOLD * len(own) - 1e-6)) + 1
-    return np.concatenate([own[~shared], own[shared]])[:most]
+    found, n, m = np.setxor1d(own, known, assume_unique=True), len(own), len(known)
+    if len(found) <= _MOST_APART * (n + m) + 1e-6:  # similar to the leader, so a partner that matters is not
+        shared = (len(found) + _MOST_APART * (m - n)) / 2
+    else:
+        nearest = min(max(m, THRESHOLD * n), n / THRESHOLD)  # the partner's length that asks for the fewest
+        shared = max((len(found) - _MOST_APART * (n + nearest)) / 2, len(found) - _MOST_APART * (n + n / THRESHOLD))
+    return found.view(np.int64), max(int(np.ceil(shared - 1e-6)), 1)
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,38 +213,55 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if b != last:
                 last, known = b, shingles(text_b)
             own = shingles(text_a)
-            first = first_shingles(own, known).view(np.int64) if crowded else None
-            rows.append((a, b, overlap(own, known) >= THRESHOLD, int(own[1].sum()), first))
-        yield pd.DataFrame(rows, columns=["a", "b", "linked", "size", "first"])
+            differing, shared = differences(own, known) if crowded else (None, 0)
+            rows.append((a, b, overlap(own, known) >= THRESHOLD, int(own[1].sum()), differing, shared))
+        yield pd.DataFrame(rows, columns=["a", "b", "linked", "size", "differing", "shared"])
 
 
 def _compared(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` with ``linked``; ``crowded`` ones are all there, with the ``size`` and ``first`` shingles of ``a``."""
+    """Pairs ``a``, ``b`` with ``linked``.
+
+    ``crowded`` ones are all there, with the ``size`` of ``a``, the shingles
+    ``differing`` from its leader ``b``, and how many of them are ``shared`` at least.
+    """
     known = nodes.select("node", "sketch", "size")
     likely = pairs.join(known.alias("x"), F.col("a") == F.col("x.node")).join(known.alias("y"), F.col("b") == F.col("y.node"))
     likely = stored(likely.where(F.col("crowded") | _may_be_similar("x", "y")).select("a", "b", "crowded"), "candidates")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    schema = "a long, b long, linked boolean, size long, first array<long>"
+    schema = "a long, b long, linked boolean, size long, differing array<long>, shared long"
     return stored(likely.join(left, "a").join(right, "b").mapInPandas(_compare, schema), "compared")
 
 
 def _pairs_apart(compared: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of texts under one leader, in different classes, that share a first shingle early enough to be similar."""
+    """Pairs of texts under one leader, in different classes, that share a difference rare enough to be similar."""
     of = lambda c: classes.select(F.col("node").alias(c), F.col("component").alias(f"class_{c}"))
-    led = compared.where("first is not null").join(of("a"), "a", "left").join(of("b"), "b", "left").select(
-        "a", "b", "size", "first", F.coalesce("class_a", "a").alias("class"), F.coalesce("class_b", "b").alias("main")
+    led = compared.where("differing is not null").join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        "a", "b", "size", "differing", "shared", F.coalesce("class_a", "a").alias("class"), F.coalesce("class_b", "b").alias("main")
+    )
+    led = stored(led.withColumn("apart", F.col("class") != F.col("main")), "led")
+    split = led.where("apart").select("b").distinct()
+    led = led.join(split, "b", "left_semi").withColumn("many", F.size("differing"))
+    each = led.select("a", "b", "size", "many", "shared", "class", "apart", F.explode("differing").alias("difference"))
+    common = each.groupBy("b", "difference").agg(
+        F.count(F.lit(1)).alias("n"), (F.max("apart") & (F.min("class") != F.max("class"))).alias("open")
+    ).where("n > 1")
+    # Differences of one text alone come first and pair with nothing; the others follow by rising number of texts.
+    ranked = each.join(common, ["b", "difference"]).groupBy("a", "b", "size", "many", "shared", "class", "apart").agg(
+        F.sort_array(F.collect_list(F.struct("n", "difference", "open"))).alias("ranked")
+    )
+    placed = ranked.select("*", F.posexplode("ranked").alias("nth", "of")).select(
+        "a", "b", "size", "many", "shared", "class", "apart", "of.difference", "of.open",
+        (F.col("many") - F.size("ranked") + F.col("nth")).alias("place"),
     )
-    led = stored(led, "led")
-    split = led.where("class != main").select("b").distinct()
-    led = led.join(split, "b", "left_semi").select("a", "b", "size", "class", "main", F.posexplode("first").alias("place", "shingle"))
-    x, y = led.where("class != main").alias("x"), led.alias("y")
-    common = (F.col("x.size") + F.col("y.size")) * (THRESHOLD / (1 + THRESHOLD)) - 1e-6  # shingles that a similar pair shares
+    early = stored(placed.where("open and place + shared <= many").drop("open"), "rare-differences")
+    x, y = early.where("apart").alias("x"), early.alias("y")
+    needed = (F.col("x.many") + F.col("y.many") - (F.col("x.size") + F.col("y.size")) * _MOST_APART) / 2 - 1e-6
     return x.join(
         y,
-        (F.col("x.b") == F.col("y.b")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class"))
-        & ((F.col("y.class") == F.col("y.main")) | (F.col("x.a") < F.col("y.a")))
-        & (F.col("x.place") + common <= F.col("x.size")) & (F.col("y.place") + common <= F.col("y.size")),
+        (F.col("x.b") == F.col("y.b")) & (F.col("x.difference") == F.col("y.difference")) & (F.col("x.class") != F.col("y.class"))
+        & (~F.col("y.apart") | (F.col("x.a") < F.col("y.a")))
+        & (F.col("x.place") + needed <= F.col("x.many")) & (F.col("y.place") + needed <= F.col("y.many")),
     ).select(F.col("x.a").alias("a"), F.col("y.a").alias("b"), F.lit(False).alias("crowded")).distinct()
 
 

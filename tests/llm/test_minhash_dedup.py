@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from bronzeline.llm.minhash_dedup import drop_near_duplicates, first_shingles, near_duplicate_classes, overlap, shingles, signature
+from bronzeline.llm.minhash_dedup import differences, drop_near_duplicates, near_duplicate_classes, overlap, shingles, signature
 
 
 def _similarity(a: str, b: str) -> float:
@@ -86,17 +86,18 @@ def test_an_id_on_two_texts_keeps_one_row_of_each_class(spark):
     assert sorted((r["doc_id"], r["text"]) for r in kept) == [(1, one), (5, two)]
 
 
-def test_first_shingles_of_similar_texts_meet():
+def test_similar_texts_share_differences_unless_both_are_similar_to_the_leader():
     rng = random.Random(5)
-    for _ in range(300):
+    for _ in range(3000):
         leader, a = ([f"w{rng.randrange(40)}" for _ in range(rng.randrange(5, 120))] for _ in range(2))
         a = (leader if rng.random() < 0.7 else a)[: rng.randrange(5, 120)] * rng.randrange(1, 3)
         b = list(a)
         for _ in range(rng.randrange(3)):
             b[rng.randrange(len(b))] = "other"
         x, y, known = (shingles(" ".join(words)) for words in (a, b, leader))
-        if overlap(x, y) >= 0.8:
-            assert set(first_shingles(x, known).tolist()) & set(first_shingles(y, known).tolist())
+        if overlap(x, y) >= 0.8 and min(overlap(x, known), overlap(y, known)) < 0.8:
+            (own, least), (other, fewest) = differences(x, known), differences(y, known)
+            assert len(np.intersect1d(own, other)) >= max(least, fewest) > 0
 
 
 def test_links_outside_the_main_class_of_a_large_group(spark):
@@ -112,3 +113,23 @@ def test_links_outside_the_main_class_of_a_large_group(spark):
             texts[2 * i + 1] = " ".join(copy[:-1])
     got = near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["class_id"] for r in got} == _expected(texts)
+
+
+def test_links_between_revisions_that_many_texts_share(spark):
+    """Many texts hold one of a few revisions of a base text, each with edits of its own or cut short."""
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(120)]
+    revisions = []
+    for r in range(4):
+        revision = list(base)
+        for k in rng.sample(range(120), 3 + r):
+            revision[k] = f"r{r}-{k}"
+        revisions.append(revision)
+    texts = {}
+    for i in range(240):
+        copy = list(rng.choice([base, *revisions]))
+        for _ in range(rng.randrange(5)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10**6)}"
+        texts[i] = " ".join(copy[: rng.choice((120, 120, 105, 97))])
+    got = near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == _expected(texts)
