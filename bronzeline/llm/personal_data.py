@@ -282,7 +282,8 @@ def fit_field(df: DataFrame, texts: int = FIT_TEXTS) -> SkipChain:
     share = min(1.0, texts / max(df.count(), 1))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     usable = df.select("doc_id", "text").where((place < share) & (F.length("text") <= FIT_CHARS) & F.col("text").rlike("[0-9@]"))
-    got = usable.select("text").limit(texts // 5).toPandas()
+    first = usable.orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(texts // 5)  # the same in any order of files
+    got = first.select("text").toPandas()
     return SkipChain(sorted(got["text"]))
 
 

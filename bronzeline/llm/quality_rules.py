@@ -37,8 +37,6 @@ ADDED = (
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 BOILERPLATE_CHARS = 200
-#: More words than a text may have; a power of two.
-MOST_WORDS = 2**26
 
 #: Phrases of page furniture, lower case.
 BOILERPLATE = (
@@ -57,27 +55,21 @@ _SEPARATOR = r"[|»›•·>]"
 def _repeated_window_words(words: Column) -> Column:
     """How many words lie in three-word windows that occur twice or more.
 
-    Windows are sorted as one number each, the upper bits of their hash and
-    their position, so equal windows become neighbours; the whole hashes decide.
+    Windows are sorted by their hash and position, so equal windows become neighbours.
     """
-    place = lambda packed: packed.bitwiseAND(F.lit(MOST_WORDS - 1)).cast("int")
 
-    def covered(hashes: Column, packed: Column) -> Column:
-        same = lambda x, y: F.coalesce(
-            (x - place(x) == y - place(y)) & (F.get(hashes, place(x)) == F.get(hashes, place(y))), F.lit(False)
-        )
-        again = F.filter(packed, lambda x, k: same(x, F.get(packed, k - 1)) | same(x, F.get(packed, k + 1)))
+    def covered(windows: Column) -> Column:
+        same = lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False))
+        again = F.filter(windows, lambda x, k: same(x, F.get(windows, k - 1)) | same(x, F.get(windows, k + 1)))
         # Each window covers three words, less what the next repeated window covers again.
         steps = lambda at: F.transform(at, lambda p, k: F.least(F.lit(3), F.get(at, k + 1) - p))
         return given(
-            F.sort_array(F.transform(again, place)), lambda at: F.aggregate(steps(at), F.lit(0), lambda a, b: a + b)
+            F.sort_array(F.transform(again, lambda x: x["place"])),
+            lambda at: F.aggregate(steps(at), F.lit(0), lambda a, b: a + b),
         )
 
-    pack = lambda h, i: h.bitwiseAND(F.lit(-MOST_WORDS)).bitwiseOR(i.cast("long"))
-    return given(
-        F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))),
-        lambda hashes: given(F.sort_array(F.transform(hashes, pack)), lambda packed: covered(hashes, packed)),
-    )
+    window = lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("place"))
+    return given(F.sort_array(F.transform(words, window)), covered)
 
 
 def _bad_line(line: Column) -> Column:

@@ -5,7 +5,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bronzeline.llm.personal_data import KINDS, SkipChain, find_spans, pattern_spans, passes_luhn, personal_data, redact, redact_documents
+from bronzeline.llm.personal_data import KINDS, SkipChain, find_spans, fit_field, pattern_spans, passes_luhn, personal_data, redact, redact_documents
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -108,3 +108,13 @@ def test_odd_rows(spark, odd_rows, no_rows):
     assert clean.columns == odd_rows.columns
     assert clean.where("text = 'Mail <EMAIL>, host <IP>'").count() == 1
     assert clean.exceptAll(odd_rows).count() == 1
+
+
+def test_the_order_of_rows_does_not_decide_what_is_learned(spark, monkeypatch):
+    """More texts hold digits than the sample takes; the numbers are made up for the test."""
+    learned = []
+    monkeypatch.setattr("bronzeline.llm.personal_data.SkipChain", lambda texts: learned.append(texts))
+    rows = [(i, f"call {i * 7919}") for i in range(100)]
+    for given in (rows, rows[::-1]):
+        fit_field(spark.createDataFrame(given, "doc_id long, text string").repartition(3), texts=100)
+    assert len(learned[0]) == 20 and learned[0] == learned[1]
