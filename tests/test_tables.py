@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bronzeline.operators import tables
-from bronzeline.plans.bronze import load_or_quarantine
+from bronzeline.plans.bronze import load_or_quarantine, load_or_quarantine_batches
 from bronzeline.plans.maintenance import compact_location
 
 SCHEMA = "id BIGINT, name STRING, amount BIGINT"
@@ -175,3 +175,22 @@ def test_append_checked_refuses_lossy_types_before_writing(spark, scratch):
         tables.append_checked(spark, spark.createDataFrame([("x", "b")], "id STRING, name STRING"), path)
     tables.append_checked(spark, spark.createDataFrame([(2, "b")], "id INT, name STRING"), path)
     assert rows_of(spark.read.parquet(path)) == [(1, "a"), (2, "b")]
+
+
+def test_many_staged_batches_load_or_go_to_quarantine_with_few_writes(spark, scratch, monkeypatch):
+    staged, bronze, quarantine = f"{scratch}/staged", f"{scratch}/bronze", f"{scratch}/quarantine"
+    spark.createDataFrame([], "id BIGINT, name STRING").write.parquet(bronze)
+    fits = spark.range(40).selectExpr("id", "concat('in/', id % 20) as batch")
+    fits.repartition("batch").write.partitionBy("batch").parquet(staged)
+    odd = spark.createDataFrame([(1, "x", "in/bad"), (2, None, "in/bad"), (3, "y", "worse")], "id BIGINT, extra STRING, batch STRING")
+    odd.write.mode("append").partitionBy("batch").parquet(staged)
+    spark.createDataFrame([], "id BIGINT").write.parquet(f"{staged}/batch=none")
+    writes = []
+    append = tables.append_checked
+    monkeypatch.setattr("bronzeline.plans.bronze.append_checked", lambda *a: writes.append(a) or append(*a))
+    report = rows_of(load_or_quarantine_batches(spark, staged, bronze, quarantine))
+    expected = [(f"in/{n}", "loaded", 2) for n in range(20)]
+    expected += [("in/bad", "quarantined", 2), ("worse", "quarantined", 1), ("none", "loaded", 0)]
+    assert report == sorted(expected) and len(writes) == 2
+    assert rows_of(spark.read.parquet(bronze)) == [(n, None) for n in range(40)]
+    assert rows_of(spark.read.parquet(quarantine).select("id", "extra", "batch")) == rows_of(odd)
