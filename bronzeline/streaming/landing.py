@@ -22,6 +22,8 @@ from bronzeline.operators.normalize import sanitize_headers
 from bronzeline.workspace import create_text, first_line, path_exists, visible_names
 
 BATCH_COLUMN = "batch_id"
+#: Bytes of landed files that one micro-batch takes when no number of files is given.
+BATCH_BYTES = 256 << 20
 
 
 def _batch_folder(out: str, batch_id: int) -> str:
@@ -30,10 +32,16 @@ def _batch_folder(out: str, batch_id: int) -> str:
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
                    files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files arriving below ``landing_dir`` as a stream (oldest files first)."""
+    """Parquet files arriving below ``landing_dir`` as a stream (oldest files first).
+
+    A micro-batch takes ``files_per_batch`` files or, by default, about ``BATCH_BYTES``: each has a fixed
+    cost, so many small files should share one.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(landing_dir)
 
 

@@ -104,3 +104,14 @@ def test_drain_of_plain_files_takes_file_and_position_from_the_file(spark, scrat
     assert {r["_meta_Source_Filename"].rsplit("/", 2)[-2] for r in rows} == {"f1"}
     assert set(rows[0].asDict()) == {"Id", "Name", "_meta_Processed_Datetime", "_meta_Source_Filename",
                                      "_meta_File_Row_Number", "_meta_Surrogate_Unique_ID", "_meta_Hash_All_Columns"}
+
+
+def test_small_files_share_a_micro_batch_and_large_ones_do_not(spark, scratch, monkeypatch):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for f in "abc":
+        land(spark, f"{scratch}/landing", rows_for(f, 4))
+    for limit, least, most in ((streams.BATCH_BYTES, 1, 1), (1, 3, 100)):
+        monkeypatch.setattr(streams, "BATCH_BYTES", limit)
+        streams.drain_landing(spark, f"{scratch}/landing", schema, f"{scratch}/bronze{limit}", f"{scratch}/ckpt{limit}")
+        batches = spark.read.parquet(f"{scratch}/bronze{limit}")
+        assert batches.count() == 12 and least <= batches.select("batch_id").distinct().count() <= most
