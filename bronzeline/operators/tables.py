@@ -349,7 +349,8 @@ def compact_table(
 
     Rows are unchanged (the multiset of rows is kept); ``src`` is left alone and
     ``dst == src`` is refused. The file count comes from the input's bytes,
-    summed by a Spark job over the file listing. Partitioned tables keep their
+    summed by a Spark job over the file listing. Each task writes one file straight from the stored files that
+    it reads, without a shuffle. Partitioned tables keep their
     partition columns and folders; a partition value of several times
     ``target_bytes`` is spread over as many tasks by a hash of the whole row,
     but never over more files than it had. A table with no stored files is left as it is
@@ -378,10 +379,11 @@ def compact_table(
         same = reduce(and_, [c.eqNullSafe(F.col(f"__part_{i}")) for i, c in enumerate(parts)])
         spread = F.pmod(F.xxhash64(*[quoted(c) for c in df.columns]), F.col("__files"))
         out = observed.join(sizes, same).withColumn("__spread", spread)
-        out = out.repartition(n, *parts, "__spread").select(*[quoted(c) for c in df.columns])
+        tasks = max(n, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        out = out.repartition(tasks, *parts, "__spread").select(*[quoted(c) for c in df.columns])
         out.write.partitionBy(*partition_by).mode("errorifexists").parquet(dst)
     else:
-        observed.repartition(n).write.mode("errorifexists").parquet(dst)
+        observed.coalesce(n).write.mode("errorifexists").parquet(dst)
     rows_before = int(obs.get["rows"])
     rows_after = spark.read.parquet(dst).count()
     files_after = file_stats(spark, dst).count()

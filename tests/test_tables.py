@@ -194,3 +194,13 @@ def test_many_staged_batches_load_or_go_to_quarantine_with_few_writes(spark, scr
     assert report == sorted(expected) and len(writes) == 2
     assert rows_of(spark.read.parquet(bronze)) == [(n, None) for n in range(40)]
     assert rows_of(spark.read.parquet(quarantine).select("id", "extra", "batch")) == rows_of(odd)
+
+
+def test_compaction_copies_stored_files_in_order(spark, scratch):
+    src, dst = f"{scratch}/src", f"{scratch}/dst"
+    for n in range(3):
+        spark.range(n * 100, n * 100 + 100).coalesce(1).write.mode("append").parquet(src)
+    assert tables.compact_table(spark, src, dst)["files_after"] == 1
+    ids = [r["id"] for r in spark.read.parquet(dst).collect()]
+    starts = [ids[n] for n in (0, 100, 200)]
+    assert sorted(starts) == [0, 100, 200] and ids == [s + i for s in starts for i in range(100)]
