@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import os
 import shutil
+from pathlib import Path
 
+from bronzeline.plans.bronze import number_dropped_rows
 from bronzeline.sources import files
 from bronzeline.sources.paged import read_paged_source
 
@@ -102,3 +104,15 @@ def test_gzip_writer_spreads_rows_over_several_files(spark, scratch):
     parts = [p for p in os.listdir(f"{scratch}/many") if p.endswith(".csv.gz")]
     assert len(parts) == 4
     assert files.read_delimited_gzip(spark, f"{scratch}/many").count() == 1000
+
+
+def test_dropped_rows_are_numbered_by_file_and_position(spark, scratch):
+    for name, n in (("b", 3), ("a", 4), ("c", 2)):
+        rows = spark.createDataFrame([(f"{name}{i}", "two\nlines") for i in range(n)], "id STRING, note STRING")
+        rows.coalesce(1).write.option("header", "true").option("sep", "|").csv(f"{scratch}/drop/{name}")
+        part = next((Path(scratch) / "drop" / name).glob("part-*"))
+        (part.parent / "x_1.txt").write_text(part.read_text())
+    files.read_file_drop(spark, f"{scratch}/drop", "x_").write.parquet(f"{scratch}/landed")
+    numbered = number_dropped_rows(spark.read.parquet(f"{scratch}/landed"), "n").orderBy("n").collect()
+    assert [r["n"] for r in numbered] == list(range(1, 10))
+    assert [r["id"] for r in numbered] == ["a0", "a1", "a2", "a3", "b0", "b1", "b2", "c0", "c1"]
