@@ -7,11 +7,12 @@ in the remaining dimensions, so a pair whose sum stays below the threshold is
 done; only for the others the remaining dimensions are added. No pair is missed
 and none is guessed.
 
-Equal vectors are one point with a weight. A task compares two tiles and gives
-back, for each point, its number of links and one link of a spanning forest,
-so a group of thousands of copies costs one row each, not one for each pair.
-Work grows with the square of the number of distinct vectors, memory doesn't:
-a tile holds about ``TILE`` points.
+Equal vectors are one point with a weight. The tiles stay where they are stored:
+block by block, ``BLOCK_BYTES`` of them are broadcast and met with every tile, so
+nothing is shuffled. A task gives back, for each point, its number of links and
+one link of a spanning forest, so a group of thousands of copies costs one row
+each, not one for each pair. Work grows with the square of the number of
+distinct vectors, memory and disk don't: a tile holds about ``TILE`` points.
 
 Null and zero vectors, and those with null or non-finite components, link with
 nothing. Vectors of different lengths are compared as if filled up with zeros.
@@ -20,6 +21,8 @@ Repeated ids are rows of their own. Other columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,11 +30,15 @@ from pyspark.sql import functions as F
 
 from bronzeline.llm.components import connected_components
 from bronzeline.llm.storage import stored
+from bronzeline.workspace import scratch_path
 
 THRESHOLD = 0.9
 TILE = 4096
 STRIP = 1024
 LEADING = 16
+BLOCK_BYTES = 64 << 20
+#: Rows of links that a task gathers before it adds them up.
+GATHERED = 1_000_000
 
 
 def _valid(vector) -> F.Column:
@@ -96,12 +103,11 @@ def forest(i: np.ndarray, j: np.ndarray, size: int) -> np.ndarray:
         root = new
 
 
-def compare_tiles(group: pd.DataFrame) -> pd.DataFrame:
-    """Links between the points of two tiles, or within one."""
-    tiles = group.sort_values("tile")
-    ids = [np.frombuffer(x, np.int64) for x in tiles["ids"]]
-    weights = [np.frombuffer(x, np.int64) for x in tiles["weights"]]
-    points = [np.frombuffer(x).reshape(len(n), -1) for x, n in zip(tiles["points"], ids)]
+def compare_tiles(tiles: list[tuple[bytes, bytes, bytes]]) -> pd.DataFrame:
+    """Links between the points of two tiles, or within one; a tile is its ids, weights and points."""
+    ids = [np.frombuffer(x, np.int64) for x, _, _ in tiles]
+    weights = [np.frombuffer(x, np.int64) for _, x, _ in tiles]
+    points = [np.frombuffer(x).reshape(len(n), -1) for (_, _, x), n in zip(tiles, ids)]
     left, right = points[0], points[-1]
     within = len(ids) == 1
     shift = 0 if within else len(left)
@@ -121,6 +127,47 @@ def compare_tiles(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"point": all_ids[linked], "links": links[linked], "root": all_ids[root[linked]]})
 
 
+def added_up(found: list[pd.DataFrame]) -> pd.DataFrame:
+    """The links of several comparisons in one row per point."""
+    every = pd.concat(found)
+    points, at = np.unique(np.concatenate([every["point"], every["root"]]), return_inverse=True)
+    point, root = at[: len(every)], at[len(every) :]
+    links = np.bincount(point, every["links"], len(points)).astype(np.int64)
+    return pd.DataFrame({"point": points, "links": links, "root": points[forest(point, root, len(points))]})
+
+
+def compare_met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links of all pairs of tiles that one task meets."""
+    found, size = [], 0
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            tiles = [(row.ids, row.weights, row.points), (row.other_ids, row.other_weights, row.other_points)]
+            found.append(compare_tiles(tiles[:1] if row.tile == row.other else tiles))
+            size += len(found[-1])
+            if size > GATHERED:
+                yield added_up(found)
+                found, size = [], 0
+    if size:
+        yield added_up(found)
+
+
+def tile_links(tiles: DataFrame, count: int, dimensions: int) -> DataFrame:
+    """``point``, ``links`` and ``root`` from the comparison of every tile with every tile, itself included."""
+    path = scratch_path(tiles.sparkSession, "vector-links")
+    schema = "point long, links long, root long"
+    step = max(1, BLOCK_BYTES // (TILE * dimensions * 8))
+    # Of two tiles the smaller one is met by the other if their sum is odd, else the other way round: every pair
+    # is compared once, and every tile meets about half of the others.
+    once = "tile = other or (tile < other) = ((tile + other) % 2 = 0)"
+    for start in range(0, count, step):
+        block = tiles.where(F.col("tile").between(start, start + step - 1)).select(
+            F.col("tile").alias("other"), *[F.col(c).alias(f"other_{c}") for c in ("ids", "weights", "points")]
+        )
+        met = tiles.crossJoin(F.broadcast(block)).where(once)
+        met.mapInPandas(compare_met, schema).write.mode("append").parquet(path)
+    return tiles.sparkSession.read.schema(schema).parquet(path)
+
+
 def linked_vectors(df: DataFrame) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``."""
     vector = F.col("embedding")
@@ -141,11 +188,11 @@ def linked_vectors(df: DataFrame) -> DataFrame:
         })
 
     made = points.withColumn("tile", F.pmod("point", F.lit(tiles)).cast("long")).groupBy("tile")
-    made = stored(made.applyInPandas(tile, "tile long, ids binary, weights binary, points binary"), "tiles")
-    # Each tile goes to the comparisons with every tile, itself included.
-    met = made.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)).cast("array<long>")))
-    pairs = met.groupBy(F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"))
-    found = stored(pairs.applyInPandas(compare_tiles, "point long, links long, root long"), "vector-links")
+    made = made.applyInPandas(tile, "tile long, ids binary, weights binary, points binary")
+    # One file for each tile, so that the comparisons spread over all tasks.
+    path = scratch_path(df.sparkSession, "tiles")
+    made.write.option("maxRecordsPerFile", 1).parquet(path)
+    found = tile_links(df.sparkSession.read.schema(made.schema).parquet(path), tiles, dimensions)
 
     groups = connected_components(found.select(F.col("point").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("point").agg(F.sum("links").alias("links"))

@@ -41,6 +41,20 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, tile):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got) and len(got) == len(table)
 
 
+def test_tiles_met_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE", 8)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_BYTES", 8 * 6 * 8 * 3)
+    monkeypatch.setattr(embedding_dedup, "GATHERED", 5)
+    compared = []
+    meet = embedding_dedup.tile_links
+    monkeypatch.setattr(embedding_dedup, "tile_links", lambda *a: compared.append(a[1]) or meet(*a))
+    rng = np.random.default_rng(9)
+    table = [(i, rng.normal(size=6).tolist()) for i in range(90)]
+    got = embedding_dedup.linked_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == _expected(table)
+    assert compared == [12]
+
+
 def test_no_vectors(spark):
     nothing = spark.createDataFrame([], "vec_id long, embedding array<float>, kept int")
     assert embedding_dedup.linked_vectors(nothing).count() == 0
