@@ -10,6 +10,8 @@ folder instead of adding rows twice.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +26,50 @@ from bronzeline.workspace import create_text, first_line, path_exists, visible_n
 BATCH_COLUMN = "batch_id"
 #: Bytes of landed files that one micro-batch takes when no number of files is given.
 BATCH_BYTES = 256 << 20
+#: Most tasks that list landed files together; a task of its own for each file takes far longer than to list it.
+LISTING_TASKS = 64
 
 
 def _batch_folder(out: str, batch_id: int) -> str:
     return f"{out.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
+@contextmanager
+def shared_listing(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, landed files are listed by at most ``LISTING_TASKS`` tasks, however many there are."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), LISTING_TASKS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def run_landed(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint_dir: str,
+               output_mode: str = "append", max_batches: int | None = None):
+    """Process everything landed so far, or ``max_batches`` micro-batches of it; returns the stopped query."""
+    with shared_listing(stream.sparkSession):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+        if max_batches is None:
+            query.awaitTermination()
+            return query
+        while query.isActive:
+            progress = query.recentProgress
+            done = [p for p in progress if p.get("numInputRows", 0) > 0]
+            if len(done) >= max_batches:
+                query.stop()
+                break
+            query.awaitTermination(0.2)
+        return query
+
+
 def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
                    files_per_batch: int | None = None) -> DataFrame:
     """Parquet files arriving below ``landing_dir`` as a stream (oldest files first).
@@ -42,7 +82,8 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.parquet(landing_dir)
+    with shared_listing(spark):
+        return reader.parquet(landing_dir)
 
 
 # --- Landing to Bronze ---------------------------------------------------------------------
@@ -98,23 +139,7 @@ def drain_landing(
         rows = bronze_batch(batch, file_col, position_col, drop_columns)
         rows.write.mode("overwrite").parquet(_batch_folder(bronze_dir, batch_id))
 
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    if max_batches is None:
-        query.awaitTermination()
-        return query
-    while query.isActive:
-        progress = query.recentProgress
-        done = [p for p in progress if p.get("numInputRows", 0) > 0]
-        if len(done) >= max_batches:
-            query.stop()
-            break
-        query.awaitTermination(0.2)
-    return query
+    return run_landed(stream, write_batch, checkpoint_dir, max_batches=max_batches)
 
 
 def read_bronze_batches(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -160,14 +185,7 @@ def stream_api_landing(
         flat = nested.flatten_records(spark, batch, nested.as_text(shape))
         flat.write.mode("overwrite").parquet(_batch_folder(landing_dir, batch_id))
 
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+    return run_landed(stream, write_batch, checkpoint_dir)
 
 
 def read_api_landing(spark: SparkSession, landing_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -226,15 +244,7 @@ def start_upsert_stream(state: DataFrame, out_dir: str, checkpoint_dir: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
 
-    query = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+    return run_landed(state, write_batch, checkpoint_dir, "update")
 
 
 def latest_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:

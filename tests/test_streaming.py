@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from bronzeline.streaming import landing as streams
 
 SCHEMA = "Id STRING, Name STRING, landing_file STRING, landing_row INT, landed_at TIMESTAMP"
@@ -115,3 +117,23 @@ def test_small_files_share_a_micro_batch_and_large_ones_do_not(spark, scratch, m
         streams.drain_landing(spark, f"{scratch}/landing", schema, f"{scratch}/bronze{limit}", f"{scratch}/ckpt{limit}")
         batches = spark.read.parquet(f"{scratch}/bronze{limit}")
         assert batches.count() == 12 and least <= batches.select("batch_id").distinct().count() <= most
+
+
+@pytest.mark.parametrize("max_batches", [1])
+def test_landed_files_share_listing_tasks(spark, scratch, monkeypatch, max_batches):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, seen = spark.conf.get(setting), []
+    whole_batch = streams.bronze_batch
+
+    def noted(batch, *options):
+        seen.append(int(batch.sparkSession.conf.get(setting)))
+        return whole_batch(batch, *options)
+
+    monkeypatch.setattr(streams, "bronze_batch", noted)
+    land(spark, f"{scratch}/landing", rows_for("a", 3))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    streams.drain_landing(
+        spark, f"{scratch}/landing", schema, f"{scratch}/bronze", f"{scratch}/ckpt", max_batches=max_batches
+    )
+    assert seen and max(seen) <= 64
+    assert spark.conf.get(setting) == before
