@@ -119,7 +119,7 @@ def test_small_files_share_a_micro_batch_and_large_ones_do_not(spark, scratch, m
         assert batches.count() == 12 and least <= batches.select("batch_id").distinct().count() <= most
 
 
-@pytest.mark.parametrize("max_batches", [1])
+@pytest.mark.parametrize("max_batches", [1, None])
 def test_landed_files_share_listing_tasks(spark, scratch, monkeypatch, max_batches):
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before, seen = spark.conf.get(setting), []
